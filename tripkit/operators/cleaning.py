@@ -46,6 +46,18 @@ FROM trips
 """
 
 
+CURATED_TRIPS_SQL = f"""
+SELECT *,
+       CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour,
+       CAST(dayofweek(pickup_datetime) + 1 AS INTEGER) AS day_of_week,
+       CASE WHEN dayofweek(pickup_datetime) IN (0, 6) THEN 1 ELSE 0 END AS is_weekend
+FROM trips WHERE {VALID_TRIP_PREDICATE_SQL}
+"""
+
+# Curated rows of the weekend directories (day_of_week 1 and 7).
+WEEKEND_CURATED_TRIPS_SQL = f"SELECT * FROM ({CURATED_TRIPS_SQL}) WHERE day_of_week IN (1, 7)"
+
+
 def curate_trips(df: DataFrame) -> DataFrame:
     """Valid rows with calendar columns: the rows of the curated store."""
     return enrich_trips(clean_trips(df))
