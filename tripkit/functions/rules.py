@@ -55,11 +55,20 @@ def _holds(rule: Column) -> Column:
 def broken_rules() -> Column:
     """ARRAY<STRING> of the broken rule names, in rule order."""
     checks = (distance_ok(), fare_ok(), passengers_ok())
-    return F.array_compact(
-        F.array(*[F.when(~_holds(c), F.lit(n)) for n, c in zip(RULE_NAMES, checks)])
-    )
+    return names_where([(n, ~_holds(c)) for n, c in zip(RULE_NAMES, checks)])
 
 
 def fails_any() -> Column:
     """True when at least one rule is broken (never null)."""
     return ~_holds(is_valid())
+
+
+def names_where(pairs) -> Column:
+    """ARRAY<STRING> of the names whose condition is true, in the given order.
+
+    Built from ``concat_ws`` (which skips nulls) and ``split`` rather than a
+    higher-order array filter, so the expression keeps whole-stage code
+    generation.  Names must not contain commas.
+    """
+    joined = F.concat_ws(",", *[F.when(F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in pairs])
+    return F.when(joined == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(joined, ","))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripkit.functions.rules import names_where
 from tripkit.sources.schemas import TRIP_COLUMNS, TRIPS_COLUMNS
 
 
@@ -75,9 +76,7 @@ def conflicting_resends(df: DataFrame, columns: tuple[str, ...] = TRIP_COLUMNS)
         )
         aggs.append(changed.alias(f"_chg_{c}"))
     g = versions.groupBy("trip_id").agg(*aggs).where(F.col("versions") > 1)
-    changed_columns = F.array_compact(
-        F.array(*[F.when(F.col(f"_chg_{c}"), F.lit(c)) for c in value_cols])
-    )
+    changed_columns = names_where([(c, F.col(f"_chg_{c}")) for c in value_cols])
     return g.select(
         "trip_id", "versions", "first_received_at", "last_received_at",
         changed_columns.alias("changed_columns"),

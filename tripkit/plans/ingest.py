@@ -73,19 +73,33 @@ def export_trips_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_ingest_trip_files(lines: DataFrame, store_path: str, quarantine_path: str) -> IngestResult:
     """Parse landed lines by header, quarantine malformed ones, store valid trips.
 
-    The classified lines are materialised once (the checkpoint cuts the
-    lineage and survives executor loss) and feed both outputs.
+    The classified lines are persisted (memory, spilling to disk; a lost
+    block is recomputed from the landed lines) and feed both writes; the
+    line counts are observed during those writes, so there is no extra pass.
     """
-    classified = trip_files.classify_lines(lines).checkpoint(eager=True)
-    data_lines = classified.where(F.col("status") != "empty").count()
-    bad = trip_files.malformed_lines(classified)
-    bad.write.mode("overwrite").parquet(quarantine_path)
-    out = Observation("curated")
-    rows = trip_files.parsed_rows(classified).drop("source_file", "line_no")
-    curated = enrich_trips(rows.where(is_valid())).observe(out, F.count(F.lit(1)).alias("rows"))
-    write_store(curated, store_path)
-    malformed = classified.where(F.col("status") == "malformed").count()
-    return IngestResult(store_path, data_lines, out.get["rows"], quarantine_path, malformed)
+    from pyspark import StorageLevel
+
+    classified = trip_files.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        st = F.col("status")
+        seen = Observation("lines")
+        bad = trip_files.malformed_lines(
+            classified.observe(
+                seen,
+                F.count_if(st != "empty").alias("data_lines"),
+                F.count_if(st == "malformed").alias("malformed"),
+            )
+        )
+        bad.write.mode("overwrite").parquet(quarantine_path)
+        out = Observation("curated")
+        rows = trip_files.parsed_rows(classified).drop("source_file", "line_no")
+        curated = enrich_trips(rows.where(is_valid())).observe(out, F.count(F.lit(1)).alias("rows"))
+        write_store(curated, store_path)
+        counts = seen.get
+        return IngestResult(store_path, counts["data_lines"], out.get["rows"], quarantine_path,
+                            counts["malformed"])
+    finally:
+        classified.unpersist()
 
 
 def ingest_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:

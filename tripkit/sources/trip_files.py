@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripkit.functions.rules import names_where
 from tripkit.sources.schemas import TRIP_FIELDS
 
 INT_PATTERN = r"^-?[0-9]+$"
@@ -36,19 +37,26 @@ MAX_BROADCAST_FILES = 2_000_000
 
 
 def _strip_cr(c: Column) -> Column:
-    return F.regexp_replace(c, r"\r$", "")
+    return F.when(c.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(c)
 
 
-def _unquote(c: Column) -> Column:
-    return F.regexp_replace(c, r'^"(.*)"$', "$1")
+# A field wrapped in double quotes, between commas or line ends; the quotes are dropped.
+QUOTED_FIELD = r'(^|,)"([^",]*)"(?=,|$)'
 
 
 def _fields(c: Column) -> Column:
-    return F.transform(F.split(c, ",", -1), _unquote)
+    """Split a line on commas after removing the quotes around whole fields."""
+    return F.split(F.regexp_replace(c, QUOTED_FIELD, "$1$2"), ",", -1)
+
+
+# Positions of year, month, day, hour, minute, second in yyyy-MM-dd HH:mm:ss.
+_TS_PARTS = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))
 
 
 def _parse_timestamp(s: Column) -> Column:
-    parts = [F.regexp_extract(s, TIMESTAMP_PATTERN, i).try_cast("int") for i in range(1, 7)]
+    """A real calendar timestamp, or null; the pattern check runs once and the
+    parts are read at fixed positions."""
+    parts = [F.substring(s, pos, n).try_cast("int") for pos, n in _TS_PARTS]
     return F.when(s.rlike(TIMESTAMP_PATTERN), F.try_make_timestamp_ntz(*parts))
 
 
@@ -76,6 +84,16 @@ def _with_headers(lines: DataFrame, max_files: int) -> DataFrame:
     return data.join(headers, "source_file", "left")
 
 
+def _stage(df: DataFrame) -> DataFrame:
+    """Materialise the current columns before the next projection.
+
+    A one-row generator keeps the optimizer from inlining each computed
+    column into every later expression that uses it, so per-field texts are
+    computed once per line instead of once per reference.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
 def classify_lines(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES) -> DataFrame:
     """Every data line (line_no > 1) with its typed fields and a status.
 
@@ -84,32 +102,42 @@ def classify_lines(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FI
     """
     joined = _with_headers(lines, max_broadcast_files)
     text = _strip_cr(F.col("line"))
-    fields = _fields(text)
-    t = joined.select(
+    split_lines = _stage(joined.select(
         "source_file", "line_no", "line", "landed_at",
-        (text == F.lit("")).alias("_empty"), fields.alias("_f"), F.col("header").alias("_h"),
-    )
-    values = {}
-    problems = [F.when(F.coalesce(F.size("_f") != F.size("_h"), F.lit(True)), F.lit("field_count"))]
+        (text == F.lit("")).alias("_empty"), _fields(text).alias("_f"), F.col("header").alias("_h"),
+    ))
+    texts = {}
     for field in TRIP_FIELDS:
-        dt = field.dataType.simpleString()
         pos = F.array_position(F.col("_h"), F.lit(field.name))
-        raw = F.when(pos > 0, F.try_element_at(F.col("_f"), pos.cast("int")))
-        present = raw.isNotNull() & (raw != F.lit(""))
-        typed = _typed(raw, dt)
-        values[field.name] = F.when(present, typed).cast(dt)
-        problems.append(F.when(present & typed.isNull(), F.lit(field.name)))
-    problem_list = F.array_compact(F.array(*problems))
+        texts[f"_r_{field.name}"] = F.when(pos > 0, F.try_element_at(F.col("_f"), pos.cast("int")))
+    count_ok = F.coalesce(F.size("_f") == F.size("_h"), F.lit(False))
+    raw = _stage(split_lines.select(
+        "source_file", "line_no", "line", "landed_at", "_empty", count_ok.alias("_count_ok"),
+        *[c.alias(n) for n, c in texts.items()],
+    ))
+    typed_cols = []
+    for field in TRIP_FIELDS:
+        r = F.col(f"_r_{field.name}")
+        present = r.isNotNull() & (r != F.lit(""))
+        typed_cols.append(F.when(present, _typed(r, field.dataType.simpleString())).alias(field.name))
+        typed_cols.append(present.alias(f"_p_{field.name}"))
+    typed = _stage(raw.select("source_file", "line_no", "line", "landed_at", "_empty", "_count_ok", *typed_cols))
+    checks = [("field_count", ~F.col("_count_ok"))]
+    for field in TRIP_FIELDS:
+        checks.append((field.name, F.col(f"_p_{field.name}") & F.col(field.name).isNull()))
+    bad = checks[0][1]
+    for _, c in checks[1:]:
+        bad = bad | c
     status = (
         F.when(F.col("_empty"), F.lit("empty"))
-        .when(F.size(problem_list) > 0, F.lit("malformed"))
+        .when(bad, F.lit("malformed"))
         .otherwise(F.lit("parsed"))
     )
-    return t.select(
+    return typed.select(
         "source_file", "line_no", "line", "landed_at",
         status.alias("status"),
-        F.when(~F.col("_empty"), problem_list).alias("problems"),
-        *[values[f.name].alias(f.name) for f in TRIP_FIELDS],
+        F.when(~F.col("_empty"), names_where(checks)).alias("problems"),
+        *[F.col(f.name).cast(f.dataType.simpleString()).alias(f.name) for f in TRIP_FIELDS],
     )
 
 
