@@ -1,0 +1,139 @@
+"""Approximate and model outputs checked against brute-force computations at sf0.01."""
+
+import math
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from tripkit.operators import cleaning, correlation
+from tripkit.plans import modeling, reports, runs
+
+FEATURES = ("trip_distance", "passenger_count", "pickup_hour", "is_weekend")
+
+
+@pytest.fixture(scope="module")
+def model_frame(spark, sf001):
+    rows = cleaning.enrich_trips(reports.valid_trips(spark, sf001)).where("pickup_datetime IS NOT NULL")
+    return rows.select("trip_id", "received_at", *FEATURES, "fare_amount").toPandas()
+
+
+@pytest.fixture(scope="module")
+def full_fit(model_frame):
+    x = np.column_stack([model_frame[c].astype(float) for c in FEATURES] + [np.ones(len(model_frame))])
+    y = model_frame["fare_amount"].astype(float).to_numpy()
+    beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+    pred = x @ beta
+    return beta, pred, y
+
+
+def test_sampled_correlation_within_bound(spark, sf001):
+    full = {(r.feature_x, r.feature_y): r.pearson_r for r in reports.correlation_matrix(spark, sf001).collect()}
+    sampled = reports.sampled_correlation_matrix(spark, sf001).collect()
+    sample = correlation.select_measures(reports.sample_trips(spark, sf001)).toPandas()
+    assert len(sampled) == 25
+    for r in sampled:
+        n = len(sample[[r.feature_x, r.feature_y]].dropna())
+        ref = full[(r.feature_x, r.feature_y)]
+        assert abs(r.pearson_r - ref) <= 4 * (1 - ref * ref) / math.sqrt(n) + 0.01
+
+
+def test_approx_quantiles_rank_error(spark, sf001):
+    valid = reports.valid_trips(spark, sf001).select("fare_amount", "trip_distance").toPandas()
+    n = len(valid)
+    for r in reports.approx_fare_quantiles(spark, sf001).collect():
+        col = valid[r.measure].to_numpy()
+        assert r.value in set(col)
+        assert (col < r.value).sum() <= (r.q + 0.001) * n
+        assert (col <= r.value).sum() >= (r.q - 0.001) * n
+
+
+def test_approx_distinct_pairs_within_five_percent(spark, sf001):
+    valid = reports.valid_trips(spark, sf001).where(
+        "pickup_datetime IS NOT NULL AND pickup_zone_id IS NOT NULL AND dropoff_zone_id IS NOT NULL"
+    )
+    exact = {
+        r.trip_date: (r.trips, r.pairs)
+        for r in valid.groupBy(F.to_date("pickup_datetime").alias("trip_date")).agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.count_distinct("pickup_zone_id", "dropoff_zone_id").alias("pairs"),
+        ).collect()
+    }
+    got = reports.approx_distinct_od_pairs(spark, sf001).collect()
+    assert len(got) == len(exact)
+    for r in got:
+        trips, pairs = exact[r.trip_date]
+        assert r.trips == trips
+        assert abs(r.distinct_pairs - pairs) <= 0.05 * pairs
+
+
+def test_fare_metrics_match_full_fit(spark, sf001, full_fit):
+    _, pred, y = full_fit
+    r = modeling.fare_metrics(spark, sf001).first()
+    sse = ((y - pred) ** 2).sum()
+    assert r.rows == len(y)
+    assert r.rmse == pytest.approx(math.sqrt(sse / len(y)), rel=1e-6)
+    assert r.r2 == pytest.approx(1 - sse / ((y - y.mean()) ** 2).sum(), rel=1e-6)
+
+
+def test_predict_fares_close_to_full_fit(spark, sf001, model_frame, full_fit):
+    beta, _, _ = full_fit
+    scored = modeling.predict_fares(spark, sf001).toPandas()
+    n = len(model_frame)
+    assert abs(len(scored) - 0.2 * n) <= 4 * math.sqrt(0.16 * n) + 1
+    feats = model_frame.drop_duplicates("trip_id").set_index("trip_id")
+    x = feats.loc[scored["trip_id"], list(FEATURES)].astype(float).to_numpy()
+    ref = x @ beta[:4] + beta[4]
+    assert np.all(np.abs(scored["predicted_fare"].to_numpy() - ref) <= 0.1 + 0.01 * np.abs(ref))
+
+
+def test_model_report_close_to_full_fit(spark, sf001, full_fit):
+    beta, _, y = full_fit
+    got = {r.term: r.raw_coefficient for r in modeling.fare_model_report(spark, sf001).collect()}
+    terms = (*FEATURES, "intercept")
+    for term, b in zip(terms, beta):
+        assert abs(got[term] - b) <= 0.02 * abs(b) + 5 / math.sqrt(len(y))
+
+
+def test_residual_outliers_match_full_fit(spark, sf001, model_frame, full_fit):
+    _, pred, y = full_fit
+    rmse = math.sqrt(((y - pred) ** 2).mean())
+    resid = y - pred
+    clear = np.abs(np.abs(resid) - 4 * rmse) > 1e-6 * 4 * rmse
+    expect = sorted(model_frame["trip_id"][(np.abs(resid) > 4 * rmse) & clear])
+    got = modeling.fare_residual_outliers(spark, sf001).toPandas()
+    got_clear = sorted(t for t in got["trip_id"] if t in set(model_frame["trip_id"][clear]))
+    assert got_clear == expect
+
+
+def test_score_all_trips_uses_full_fit(spark, sf001, model_frame, full_fit):
+    beta, _, _ = full_fit
+    scored = modeling.score_all_trips(spark, sf001).where("predicted_fare IS NOT NULL").toPandas()
+    feats = model_frame.drop_duplicates(["trip_id", "received_at"]).set_index(["trip_id", "received_at"])
+    keys = list(zip(scored["trip_id"], scored["received_at"]))
+    x = feats.loc[keys, list(FEATURES)].astype(float).to_numpy()
+    ref = x @ beta[:4] + beta[4]
+    assert np.allclose(scored["predicted_fare"].to_numpy(), ref, rtol=1e-6, atol=1e-6)
+    assert np.allclose(scored["residual"], scored["fare_amount"] - scored["predicted_fare"])
+
+
+def test_feature_vectors_are_scaled_by_std(spark, sf001, model_frame):
+    vec = modeling.feature_vectors(spark, sf001).toPandas()
+    assert len(vec) == len(model_frame)
+    std = model_frame[list(FEATURES)].astype(float).std(ddof=1).to_numpy()
+    raw = np.vstack(vec["raw_features"].to_numpy())
+    scaled = np.vstack(vec["features"].to_numpy())
+    assert np.allclose(scaled, raw / std, rtol=1e-9)
+
+
+def test_end_to_end_summary(spark, sf001, full_fit):
+    _, pred, y = full_fit
+    r = runs.end_to_end_run(spark, sf001).first()
+    assert r.raw_rows == reports.count_raw_trips(spark, sf001).first()[0]
+    assert r.valid_rows == reports.valid_trips(spark, sf001).count()
+    assert r.model_rows == len(y)
+    assert abs(r.test_rows - r.model_rows / 5) <= 0.01 * r.model_rows + 50
+    rmse = math.sqrt(((y - pred) ** 2).mean())
+    r2 = 1 - ((y - pred) ** 2).sum() / ((y - y.mean()) ** 2).sum()
+    tol = 0.03 + 2 / math.sqrt(r.test_rows)
+    assert abs(r.rmse - rmse) <= tol * rmse and abs(r.r2 - r2) <= tol * abs(r2)
