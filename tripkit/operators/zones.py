@@ -292,12 +292,15 @@ GROUP BY 1, 2
 def unknown_zone_trips(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     """Trips per side and zone id where the id is null or absent from the lookup."""
     ids = lookup.select(F.col("zone_id"))
-    sides = []
-    for side, col in (("pickup", "pickup_zone_id"), ("dropoff", "dropoff_zone_id")):
-        pre = trips.groupBy(F.col(col).alias("zone_id")).agg(F.count(F.lit(1)).alias("trips"))
-        missing = pre.join(ids, "zone_id", "left_anti")
-        sides.append(missing.select(F.lit(side).alias("side"), "zone_id", "trips"))
-    return sides[0].unionByName(sides[1])
+    # Both sides in one scan: each trip yields a (side, zone id) pair per side.
+    sides = F.array(
+        F.struct(F.lit("pickup").alias("side"), F.col("pickup_zone_id").alias("zone_id")),
+        F.struct(F.lit("dropoff").alias("side"), F.col("dropoff_zone_id").alias("zone_id")),
+    )
+    per_side = trips.select(F.inline(sides)).groupBy("side", "zone_id").agg(
+        F.count(F.lit(1)).alias("trips")
+    )
+    return per_side.join(ids, "zone_id", "left_anti").select("side", "zone_id", "trips")
 
 
 UNKNOWN_ZONE_TRIPS_SQL = f"""

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.functions.rules import names_where
+from tripkit.sources.workspace import checkpoint_root
 from tripkit.sources.schemas import TRIP_FIELDS
 
 INT_PATTERN = r"^-?[0-9]+$"
@@ -244,7 +245,11 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
     ranked = fp.withColumn("duplicate_of", F.first("source_file").over(w)).withColumn(
         "_rn", F.row_number().over(w)
     )
+    # One row per candidate file: checkpointed (to the shared checkpoint
+    # folder) so the line scan for fingerprints runs once, not per use.
     pairs = ranked.where(F.col("_rn") > 1).select("source_file", "landed_at", "duplicate_of")
+    checkpoint_root(lines.sparkSession)
+    pairs = pairs.checkpoint(eager=True)
     return verify_same_content(lines, pairs).select("source_file", "landed_at", "duplicate_of")
 
 
