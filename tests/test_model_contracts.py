@@ -18,6 +18,20 @@ def model_frame(spark, sf001):
     return rows.select("trip_id", "received_at", *FEATURES, "fare_amount").toPandas()
 
 
+def test_hourly_fare_residuals_match_full_fit(spark, sf001, model_frame):
+    x = np.column_stack([model_frame[c].astype(float) for c in FEATURES] + [np.ones(len(model_frame))])
+    y = model_frame["fare_amount"].astype(float).to_numpy()
+    beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+    frame = model_frame.assign(res=y - x @ beta)
+    expect = frame.groupby(["pickup_hour", "is_weekend"])["res"].agg(["count", "mean", "std"])
+    got = modeling.hourly_fare_residuals(spark, sf001).toPandas().set_index(["pickup_hour", "is_weekend"])
+    assert len(got) == len(expect)
+    for key, row in expect.iterrows():
+        assert got.loc[key, "trips"] == row["count"]
+        assert got.loc[key, "mean_residual"] == pytest.approx(row["mean"], abs=1e-6)
+        assert got.loc[key, "residual_sd"] == pytest.approx(row["std"], rel=1e-6)
+
+
 @pytest.fixture(scope="module")
 def full_fit(model_frame):
     x = np.column_stack([model_frame[c].astype(float) for c in FEATURES] + [np.ones(len(model_frame))])

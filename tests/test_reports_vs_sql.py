@@ -57,6 +57,8 @@ CASES = {
     "read_store_days": (ingest.read_store_days, cleaning.WEEKEND_CURATED_TRIPS_SQL),
     "feature_scaler": (modeling.feature_scaler, modeling.FEATURE_SCALER_SQL),
     "upsert_trip_store": (upsert.upsert_trip_store, upsert.UPSERT_TRIP_STORE_SQL),
+    "zone_fare_per_mile": (reports.zone_fare_per_mile, zones.ZONE_FARE_PER_MILE_SQL),
+    "resend_rate_by_day": (reports.resend_rate_by_day, dedupe.RESEND_RATE_BY_DAY_SQL),
 }
 
 ORDERED = {"hourly_demand", "demand_matrix"}
@@ -72,7 +74,8 @@ def test_matches_reference_sql(spark, sf001, name):
     "name",
     ["hourly_demand", "conflicting_resends", "latest_trip_versions", "drop_exact_duplicates",
      "validation_counts", "null_profile", "correlation_matrix", "trips_with_zones",
-     "parse_trip_lines", "quarantine_trips", "unknown_zone_trips", "measure_summary"],
+     "parse_trip_lines", "quarantine_trips", "unknown_zone_trips", "measure_summary",
+     "resend_rate_by_day", "zone_fare_per_mile"],
 )
 def test_odd_tables(spark, odd, name):
     job, sql = CASES[name]

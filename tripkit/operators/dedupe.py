@@ -108,3 +108,39 @@ __all__ = [
     "drop_exact_duplicates",
     "latest_trip_versions",
 ]
+
+
+def resend_rate_by_day(df: DataFrame) -> DataFrame:
+    """Feed quality per received date: rows, distinct rows, exact copies,
+    distinct trips and corrected re-sends.
+
+    ``copy_rows`` = rows - distinct rows of the day; ``resent_trips`` counts
+    trip ids received that day with more than one distinct version that
+    day.  Two aggregates (per distinct row, then per trip) keep every count
+    exact with map-side combining, so a heavily copied row costs one
+    shuffled row per task.
+    """
+    day = F.to_date("received_at").alias("received_date")
+    rows = df.groupBy(day, *df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    trips = rows.groupBy("received_date", "trip_id").agg(
+        F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_versions")
+    )
+    return trips.groupBy("received_date").agg(
+        F.sum("_rows").alias("rows"),
+        F.sum("_versions").alias("distinct_rows"),
+        (F.sum("_rows") - F.sum("_versions")).alias("copy_rows"),
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(F.col("_versions") > 1).alias("resent_trips"),
+    )
+
+
+RESEND_RATE_BY_DAY_SQL = """
+WITH r AS (SELECT CAST(received_at AS DATE) AS received_date, trip_id, count(*) AS n
+           FROM trips GROUP BY received_date, trip_id, pickup_datetime, pickup_zone_id, dropoff_zone_id,
+                    passenger_count, trip_distance, fare_amount, tip_amount, received_at),
+t AS (SELECT received_date, trip_id, sum(n) AS rows, count(*) AS versions FROM r GROUP BY 1, 2)
+SELECT received_date, sum(rows)::BIGINT AS rows, sum(versions)::BIGINT AS distinct_rows,
+       (sum(rows) - sum(versions))::BIGINT AS copy_rows, count(*) AS trips,
+       count(*) FILTER (WHERE versions > 1) AS resent_trips
+FROM t GROUP BY 1
+"""

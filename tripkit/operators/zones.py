@@ -390,3 +390,37 @@ SELECT CAST(pickup_datetime AS DATE) AS trip_date, pickup_zone_id, count(*) AS t
        sum(fare_amount) AS total_fare, coalesce(sum(tip_amount), 0) AS total_tip
 FROM trips WHERE {_VALID} AND pickup_datetime IS NOT NULL GROUP BY 1, 2
 """
+
+
+def zone_fare_per_mile(trips: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Pricing by pickup area: trips, miles, fare per mile and tip rate per zone.
+
+    Ratios are of sums over the zone's valid trips (tip rate over rows with a
+    tip).  Trips are aggregated per zone id first; names are joined to the
+    aggregated rows.
+    """
+    tip = F.col("tip_amount")
+    g = trips.where(F.col("pickup_zone_id").isNotNull()).groupBy("pickup_zone_id").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("trip_distance").alias("miles"),
+        F.sum("fare_amount").alias("_fare"),
+        F.sum(tip).alias("_tips"),
+        F.sum(F.when(tip.isNotNull(), F.col("fare_amount"))).alias("_tipped_fares"),
+    )
+    named = g.join(_attrs(lookup, "", "pickup_zone_id", ("zone_name", "borough")), "pickup_zone_id", "left")
+    return named.select(
+        "pickup_zone_id", "zone_name", "borough", "trips", "miles",
+        (F.col("_fare") / F.col("miles")).alias("fare_per_mile"),
+        F.try_divide(F.col("_tips"), F.col("_tipped_fares")).alias("tip_rate"),
+    )
+
+
+ZONE_FARE_PER_MILE_SQL = f"""
+WITH z AS ({_ZONE_ATTRS_SQL})
+SELECT t.pickup_zone_id, z.zone_name, z.borough, count(*) AS trips, sum(t.trip_distance) AS miles,
+       sum(t.fare_amount) / sum(t.trip_distance) AS fare_per_mile,
+       sum(t.tip_amount) / sum(CASE WHEN t.tip_amount IS NOT NULL THEN t.fare_amount END) AS tip_rate
+FROM (SELECT * FROM trips WHERE {_VALID} AND pickup_zone_id IS NOT NULL) t
+LEFT JOIN z ON t.pickup_zone_id = z.zone_id
+GROUP BY 1, 2, 3
+"""

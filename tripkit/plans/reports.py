@@ -224,3 +224,11 @@ def top_zones_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.daily_zone_revenue(valid_trips(spark, data_dir))
+
+
+def zone_fare_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zones.zone_fare_per_mile(valid_trips(spark, data_dir), _lookup(spark, data_dir))
+
+
+def resend_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dedupe.resend_rate_by_day(read_trips(spark, data_dir))
