@@ -4,7 +4,6 @@ import math
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from tripkit.operators import cleaning, correlation, demand
 from tripkit.operators import models as M

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripkit.functions.calendar import pickup_hour, trip_date
+from tripkit.functions.calendar import pickup_hour
 
 
 def hour_col(df: DataFrame) -> Column:
@@ -19,10 +19,6 @@ def dow_col(df: DataFrame) -> Column:
     return F.col("day_of_week") if "day_of_week" in df.columns else day_of_week()
 
 
-def date_col(df: DataFrame) -> Column:
-    return trip_date("pickup_datetime")
-
-
 def share_of_total(counts: DataFrame, count_col: str, share_col: str = "share") -> DataFrame:
     """Add ``count / sum(count)`` over an already aggregated frame.
 

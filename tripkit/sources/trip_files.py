@@ -33,8 +33,10 @@ INT_PATTERN = r"^-?[0-9]+$"
 DOUBLE_PATTERN = r"^(-?([0-9]+(\.[0-9]*)?|\.[0-9]+)|NaN)$"
 TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 
-# Largest header table that is broadcast to the line scan.
-MAX_BROADCAST_FILES = 2_000_000
+# Largest header table broadcast to the line scan: one row per file of about
+# 150 bytes, so 100,000 files stay near 15 MB.  Beyond it the join shuffles
+# and adaptive execution splits a hot file's lines across tasks.
+MAX_BROADCAST_FILES = 100_000
 
 
 def _strip_cr(c: Column) -> Column:
@@ -212,13 +214,20 @@ def verify_same_content(lines: DataFrame, pairs: DataFrame) -> DataFrame:
     """Keep (source_file, duplicate_of) pairs whose lines are exactly equal.
 
     Only the lines of candidate files are joined, line by line, on line_no.
+    The candidate list (one row per repeated file) is broadcast when it holds
+    at most ``MAX_BROADCAST_FILES`` rows.
     """
-    cand = lines.join(F.broadcast(pairs.select("source_file", "duplicate_of")), "source_file")
+    small = pairs.count() <= MAX_BROADCAST_FILES
+
+    def side(df):
+        return F.broadcast(df) if small else df
+
+    cand = lines.join(side(pairs.select("source_file", "duplicate_of")), "source_file")
     orig = lines.select(
         F.col("source_file").alias("duplicate_of"),
         F.col("line_no"),
         F.col("line").alias("orig_line"),
-    ).join(F.broadcast(pairs.select("duplicate_of").distinct()), "duplicate_of")
+    ).join(side(pairs.select("duplicate_of").distinct()), "duplicate_of")
     matched = cand.join(orig, ["duplicate_of", "line_no"], "left").groupBy(
         "source_file", "duplicate_of"
     ).agg(

@@ -88,6 +88,7 @@ def file_ingest_writer(store_path: str, quarantine_path: str, log_path: str, ski
         try:
             if skip_repeats:
                 files = classify_files(lines, _earlier_fingerprints(spark, log_path, batch_id)).persist()
+                # One row per file of this micro-batch (maxFilesPerTrigger bounds it).
                 keep = files.where(F.col("status") == "ingested").select("source_file")
                 todo = lines.join(F.broadcast(keep), "source_file")
             else:
