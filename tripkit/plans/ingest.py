@@ -9,6 +9,7 @@ so the input is scanned once.
 
 from __future__ import annotations
 
+import logging
 import os
 from dataclasses import dataclass
 
@@ -24,6 +25,9 @@ from tripkit.sources.tables import read_trip_lines, read_trips
 from tripkit.sources.workspace import new_work_dir
 
 
+log = logging.getLogger("tripkit.ingest")
+
+
 @dataclass
 class IngestResult:
     store_path: str
@@ -40,7 +44,10 @@ def run_ingest_trips(trips: DataFrame, store_path: str) -> IngestResult:
     counted = trips.observe(raw, F.count(F.lit(1)).alias("rows"))
     curated = curate_trips(counted).observe(out, F.count(F.lit(1)).alias("rows"))
     write_store(curated, store_path)
-    return IngestResult(store_path, raw.get["rows"], out.get["rows"])
+    res = IngestResult(store_path, raw.get["rows"], out.get["rows"])
+    log.info("ingest: %d raw rows read, %d curated rows written to %s",
+             res.raw_rows, res.written_rows, store_path)
+    return res
 
 
 def ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +103,12 @@ def run_ingest_trip_files(lines: DataFrame, store_path: str, quarantine_path: st
         curated = enrich_trips(rows.where(is_valid())).observe(out, F.count(F.lit(1)).alias("rows"))
         write_store(curated, store_path)
         counts = seen.get
-        return IngestResult(store_path, counts["data_lines"], out.get["rows"], quarantine_path,
-                            counts["malformed"])
+        res = IngestResult(store_path, counts["data_lines"], out.get["rows"], quarantine_path,
+                           counts["malformed"])
+        log.info("file ingest: %d data lines read, %d malformed lines quarantined in %s, "
+                 "%d curated rows written to %s", res.raw_rows, res.malformed_lines,
+                 quarantine_path, res.written_rows, store_path)
+        return res
     finally:
         classified.unpersist()
 
