@@ -10,7 +10,8 @@ from tripkit.operators import models as M
 from tripkit.sources.schemas import TRIPS_SCHEMA
 from tripkit.sources import trip_files
 
-# Boundary rows: every rule bound, nulls, NaN, duplicates and week boundaries.
+# Boundary rows made up for the test: every rule bound, nulls, NaN, duplicates
+# and week boundaries.
 BOUNDARY = [
     (1, "2026-01-01 08:00:00", 1, 263, 1, 2.00, 6.50, 1.00),
     (1, "2026-01-01 08:00:00", 1, 263, 1, 2.00, 6.50, 1.00),
@@ -175,6 +176,7 @@ SWAPPED = "trip_id,pickup_datetime,dropoff_zone_id,pickup_zone_id,passenger_coun
 
 
 def test_parse_lines_by_header(spark):
+    # Made-up landed files for the test, with deliberately malformed lines.
     lines = _lines(spark, {
         "a.csv": [HEADER + "\r", "1,2026-01-01 08:00:00,5,6,1,2.5,9.0,1.0\r", "\r",
                   "2,2026-02-30 08:00:00,5,6,1,2.5,9.0,1.0", "3,2026-01-01 08:00:00,5,6,1,NaN,9.0,",
@@ -196,6 +198,7 @@ def test_parse_lines_by_header(spark):
 
 
 def test_redelivered_needs_exact_content(spark):
+    # Made-up files for the test: y repeats x exactly, z differs by a carriage return.
     body = [HEADER, "1,2026-01-01 08:00:00,5,6,1,2.5,9.0,1.0"]
     lines = _lines(spark, {"x.csv": body, "y.csv": body, "z.csv": [HEADER, "1,2026-01-01 08:00:00,5,6,1,2.5,9.0,1.0\r"]})
     out = {r.source_file: r.duplicate_of for r in trip_files.redelivered_files(lines).collect()}

@@ -1,4 +1,4 @@
-"""Every report job against its DuckDB reference SQL, on the regular and the odd tables."""
+"""Every report job against its expected-result DuckDB SQL, on the regular and the odd tables."""
 
 import pytest
 
@@ -65,7 +65,7 @@ ORDERED = {"hourly_demand", "demand_matrix"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_expected_sql(spark, sf001, name):
     job, sql = CASES[name]
     assert_same(job(spark, sf001), sf001, sql, ordered=name in ORDERED)
 
