@@ -203,3 +203,13 @@ def test_redelivered_needs_exact_content(spark):
     lines = _lines(spark, {"x.csv": body, "y.csv": body, "z.csv": [HEADER, "1,2026-01-01 08:00:00,5,6,1,2.5,9.0,1.0\r"]})
     out = {r.source_file: r.duplicate_of for r in trip_files.redelivered_files(lines).collect()}
     assert out == {"y.csv": "x.csv"}
+
+
+def test_bad_header_makes_file_malformed(spark):
+    # Made-up file for the test whose header repeats a column and lacks tip_amount.
+    bad = HEADER.replace("tip_amount", "fare_amount")
+    lines = _lines(spark, {"bad.csv": [bad, "1,2026-01-01 08:00:00,5,6,1,2.5,9.0,1.0"], "ok.csv": [HEADER, "2,2026-01-01 08:00:00,5,6,1,2.5,9.0,1.0"]})
+    classified = trip_files.classify_lines(lines)
+    got = {r.source_file: (r.status, r.problems) for r in classified.collect()}
+    assert got["bad.csv"] == ("malformed", ["header"])
+    assert got["ok.csv"] == ("parsed", [])

@@ -123,7 +123,12 @@ def ingest_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trip_files.parse_trip_lines(read_trip_lines(spark, data_dir))
+    """Typed rows of the well-formed lines; malformed lines are written to a quarantine."""
+    lines = read_trip_lines(spark, data_dir)
+    quarantine = os.path.join(new_work_dir(spark, "parse"), "quarantine")
+    trip_files.malformed_lines(trip_files.classify_lines(lines)).write.mode("overwrite").parquet(quarantine)
+    log.info("parse: malformed lines quarantined in %s", quarantine)
+    return trip_files.parse_trip_lines(lines)
 
 
 def reject_line_report(spark: SparkSession, data_dir: str) -> DataFrame:

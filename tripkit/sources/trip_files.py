@@ -101,7 +101,9 @@ def classify_lines(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FI
     """Every data line (line_no > 1) with its typed fields and a status.
 
     ``status`` is ``empty``, ``malformed`` or ``parsed``; ``problems`` lists
-    what made a line malformed (``field_count`` or the failing column names).
+    what made a line malformed: ``header`` (the file's header does not name
+    the eight trip columns exactly once, or is missing), ``field_count``, or
+    the failing column names.
     """
     joined = _with_headers(lines, max_broadcast_files)
     text = _strip_cr(F.col("line"))
@@ -114,8 +116,15 @@ def classify_lines(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FI
         pos = F.array_position(F.col("_h"), F.lit(field.name))
         texts[f"_r_{field.name}"] = F.when(pos > 0, F.try_element_at(F.col("_f"), pos.cast("int")))
     count_ok = F.coalesce(F.size("_f") == F.size("_h"), F.lit(False))
+    names = F.array(*[F.lit(f.name) for f in TRIP_FIELDS])
+    header_ok = F.coalesce(
+        (F.size("_h") == F.lit(len(TRIP_FIELDS)))
+        & (F.size(F.array_intersect(F.col("_h"), names)) == F.lit(len(TRIP_FIELDS))),
+        F.lit(False),
+    )
     raw = _stage(split_lines.select(
         "source_file", "line_no", "line", "landed_at", "_empty", count_ok.alias("_count_ok"),
+        header_ok.alias("_header_ok"),
         *[c.alias(n) for n, c in texts.items()],
     ))
     typed_cols = []
@@ -124,8 +133,9 @@ def classify_lines(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FI
         present = r.isNotNull() & (r != F.lit(""))
         typed_cols.append(F.when(present, _typed(r, field.dataType.simpleString())).alias(field.name))
         typed_cols.append(present.alias(f"_p_{field.name}"))
-    typed = _stage(raw.select("source_file", "line_no", "line", "landed_at", "_empty", "_count_ok", *typed_cols))
-    checks = [("field_count", ~F.col("_count_ok"))]
+    typed = _stage(raw.select("source_file", "line_no", "line", "landed_at", "_empty", "_count_ok",
+                              "_header_ok", *typed_cols))
+    checks = [("header", ~F.col("_header_ok")), ("field_count", ~F.col("_count_ok"))]
     for field in TRIP_FIELDS:
         checks.append((field.name, F.col(f"_p_{field.name}") & F.col(field.name).isNull()))
     bad = checks[0][1]
