@@ -73,10 +73,17 @@ def _typed(s: Column, data_type: str) -> Column:
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its header names (line 1, carriage return and quotes removed)."""
-    return lines.where(F.col("line_no") == 1).select(
+    """One row per file: its header names (line 1, carriage return and quotes
+    removed) and whether they name the eight trip columns exactly once."""
+    names = F.array(*[F.lit(f.name) for f in TRIP_FIELDS])
+    h = F.col("header")
+    ok = (F.size(h) == F.lit(len(TRIP_FIELDS))) & (
+        F.size(F.array_intersect(h, names)) == F.lit(len(TRIP_FIELDS))
+    )
+    heads = lines.where(F.col("line_no") == 1).select(
         "source_file", _fields(_strip_cr(F.col("line"))).alias("header")
     )
+    return heads.withColumn("header_ok", ok)
 
 
 def _with_headers(lines: DataFrame, max_files: int) -> DataFrame:
@@ -110,21 +117,16 @@ def classify_lines(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FI
     split_lines = _stage(joined.select(
         "source_file", "line_no", "line", "landed_at",
         (text == F.lit("")).alias("_empty"), _fields(text).alias("_f"), F.col("header").alias("_h"),
+        F.coalesce(F.col("header_ok"), F.lit(False)).alias("_header_ok"),
     ))
     texts = {}
     for field in TRIP_FIELDS:
         pos = F.array_position(F.col("_h"), F.lit(field.name))
         texts[f"_r_{field.name}"] = F.when(pos > 0, F.try_element_at(F.col("_f"), pos.cast("int")))
     count_ok = F.coalesce(F.size("_f") == F.size("_h"), F.lit(False))
-    names = F.array(*[F.lit(f.name) for f in TRIP_FIELDS])
-    header_ok = F.coalesce(
-        (F.size("_h") == F.lit(len(TRIP_FIELDS)))
-        & (F.size(F.array_intersect(F.col("_h"), names)) == F.lit(len(TRIP_FIELDS))),
-        F.lit(False),
-    )
     raw = _stage(split_lines.select(
         "source_file", "line_no", "line", "landed_at", "_empty", count_ok.alias("_count_ok"),
-        header_ok.alias("_header_ok"),
+        "_header_ok",
         *[c.alias(n) for n, c in texts.items()],
     ))
     typed_cols = []
