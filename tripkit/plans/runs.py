@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tripkit.operators.correlation import correlation_matrix
@@ -41,9 +42,12 @@ def explore_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest into a store, explore it; return hourly demand read from the store."""
     work = new_work_dir(spark, "explore")
     store = os.path.join(work, "store")
+    out = os.path.join(work, "explore")
     run_ingest_trips(read_trips(spark, data_dir), store)
-    run_explore(spark, store, os.path.join(work, "explore"))
-    return hourly_demand(read_store(spark, store))
+    run_explore(spark, store, out)
+    # The written hourly output (at most 25 rows), in hour order.
+    hourly = spark.read.parquet(os.path.join(out, "hourly"))
+    return hourly.orderBy(F.col("pickup_hour").asc_nulls_first())
 
 
 RUN_SUMMARY_SCHEMA = StructType(
