@@ -6,8 +6,9 @@ trip the batch mentions and adds the batch's latest versions that pass the
 validity rules - so a trip whose newest version is invalid disappears even
 if an older version was valid.
 
-Layout under ``root``: ``snapshots/<n>/day_of_week=<d>/...`` holds the
-store after batch n, and ``commits/`` records each finished batch.  A
+Layout under ``root``: ``batches/received_date=<d>/`` holds the records
+staged by batch, ``snapshots/<n>/day_of_week=<d>/...`` the store after
+batch n, and ``commits/`` records each finished batch.  A
 batch writes its snapshot with overwrite, then commits; rerunning a batch
 rewrites the same snapshot from the same inputs, and a restarted run
 resumes after the last commit.  Snapshots stay in place as the store's
@@ -22,11 +23,11 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tripkit.functions.calendar import with_calendar
 from tripkit.functions.rules import is_valid
-from tripkit.operators.dedupe import latest_trip_versions
-from tripkit.sources.schemas import CURATED_SCHEMA
+from tripkit.sources.schemas import CURATED_SCHEMA, TRIPS_SCHEMA
 from tripkit.sources.store import read_store, write_store
 from tripkit.sources.tables import read_trips
 from tripkit.sources.workspace import new_work_dir
@@ -48,9 +49,19 @@ def committed_batches(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
+def latest_in_batch(batch: DataFrame) -> DataFrame:
+    """Each trip's row with the greatest received_at (one partial aggregate).
+
+    Rows equal in trip_id and received_at are identical, so the pick is
+    well defined.
+    """
+    g = batch.groupBy("trip_id").agg(F.max_by(F.struct(*batch.columns), F.col("received_at")).alias("r"))
+    return g.select("r.*")
+
+
 def merge_batch(store: DataFrame | None, batch: DataFrame) -> DataFrame:
     """The store after applying one batch of trip records."""
-    latest = latest_trip_versions(batch).drop("versions")
+    latest = latest_in_batch(batch)
     added = with_calendar(latest.where(is_valid())).select(*CURATED_SCHEMA.fieldNames())
     if store is None:
         return added
@@ -58,9 +69,30 @@ def merge_batch(store: DataFrame | None, batch: DataFrame) -> DataFrame:
     return kept.unionByName(added)
 
 
-def apply_batch(spark: SparkSession, root: str, trips: DataFrame, n: int, batch_date) -> None:
+BATCH_COLUMN = "received_date"
+
+
+def stage_batches(spark: SparkSession, trips: DataFrame, root: str) -> DataFrame:
+    """Write the records once, partitioned by received date, and read them back.
+
+    Each batch then reads only its own directory (partition pruning) instead
+    of filtering the whole table.  Rewriting the staging on a rerun is
+    idempotent.
+    """
+    path = os.path.join(root, "batches")
+    (
+        trips.withColumn(BATCH_COLUMN, F.to_date("received_at"))
+        .write.mode("overwrite")
+        .partitionBy(BATCH_COLUMN)
+        .parquet(path)
+    )
+    schema = StructType([*TRIPS_SCHEMA.fields, StructField(BATCH_COLUMN, DateType())])
+    return spark.read.schema(schema).parquet(path)
+
+
+def apply_batch(spark: SparkSession, root: str, staged: DataFrame, n: int, batch_date) -> None:
     prev = read_store(spark, _snapshot(root, n - 1)) if n > 0 else None
-    batch = trips.where(F.to_date("received_at") == F.lit(batch_date))
+    batch = staged.where(F.col(BATCH_COLUMN) == F.lit(batch_date)).drop(BATCH_COLUMN)
     write_store(merge_batch(prev, batch), _snapshot(root, n))
     commit = spark.createDataFrame([(batch_date,)], "batch_date date")
     write_batch(commit, os.path.join(root, "commits"), n)
@@ -72,7 +104,8 @@ def run_upsert(spark: SparkSession, trips: DataFrame, root: str, stop_after: int
     ``stop_after`` ends the run after that many batches (to stop early).
     The batch dates are the distinct received dates - one per day of feed.
     """
-    dates = [r[0] for r in trips.select(F.to_date("received_at").alias("d")).distinct().orderBy("d").collect()]
+    staged = stage_batches(spark, trips, root)
+    dates = [r[0] for r in staged.select(BATCH_COLUMN).distinct().orderBy(BATCH_COLUMN).collect()]
     done = committed_batches(spark, root)
     start = 0
     if done is not None:
@@ -82,7 +115,7 @@ def run_upsert(spark: SparkSession, trips: DataFrame, root: str, stop_after: int
     for n in range(start, len(dates)):
         if stop_after is not None and applied >= stop_after:
             return n - 1
-        apply_batch(spark, root, trips, n, dates[n])
+        apply_batch(spark, root, staged, n, dates[n])
         applied += 1
     return len(dates) - 1
 
