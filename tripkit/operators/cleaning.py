@@ -93,10 +93,11 @@ def validation_counts(df: DataFrame) -> DataFrame:
         ("raw_rows", F.lit(True)),
         ("distance_missing", missing(d)),
         ("distance_too_short", d <= 0.1),
-        ("distance_too_long", (d >= 100) & ~F.isnan(d)),
+        # NaN orders above every number, so it meets the upper-bound checks too.
+        ("distance_too_long", d >= 100),
         ("fare_missing", missing(f)),
         ("fare_too_low", f < 2.5),
-        ("fare_too_high", (f >= 500) & ~F.isnan(f)),
+        ("fare_too_high", f >= 500),
         ("passengers_bad", p.isNull() | (p <= 0)),
         ("valid_rows", F.coalesce(is_valid(), F.lit(False))),
     ]
@@ -109,10 +110,10 @@ VALIDATION_COUNTS_SQL = """
 SELECT 'raw_rows' AS "check", count(*) AS rows FROM trips
 UNION ALL SELECT 'distance_missing', count(*) FROM trips WHERE trip_distance IS NULL OR isnan(trip_distance)
 UNION ALL SELECT 'distance_too_short', count(*) FROM trips WHERE trip_distance <= 0.1
-UNION ALL SELECT 'distance_too_long', count(*) FROM trips WHERE trip_distance >= 100 AND NOT isnan(trip_distance)
+UNION ALL SELECT 'distance_too_long', count(*) FROM trips WHERE trip_distance >= 100
 UNION ALL SELECT 'fare_missing', count(*) FROM trips WHERE fare_amount IS NULL OR isnan(fare_amount)
 UNION ALL SELECT 'fare_too_low', count(*) FROM trips WHERE fare_amount < 2.5
-UNION ALL SELECT 'fare_too_high', count(*) FROM trips WHERE fare_amount >= 500 AND NOT isnan(fare_amount)
+UNION ALL SELECT 'fare_too_high', count(*) FROM trips WHERE fare_amount >= 500
 UNION ALL SELECT 'passengers_bad', count(*) FROM trips WHERE passenger_count IS NULL OR passenger_count <= 0
 UNION ALL SELECT 'valid_rows', count(*) FROM trips WHERE trip_distance > 0.1 AND trip_distance < 100
     AND fare_amount >= 2.5 AND fare_amount < 500 AND passenger_count > 0
