@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripkit.functions.calendar import pickup_hour
+from tripkit.functions.calendar import day_of_week, pickup_hour
 
 
 def hour_col(df: DataFrame) -> Column:
@@ -14,8 +14,6 @@ def hour_col(df: DataFrame) -> Column:
 
 
 def dow_col(df: DataFrame) -> Column:
-    from tripkit.functions.calendar import day_of_week
-
     return F.col("day_of_week") if "day_of_week" in df.columns else day_of_week()
 
 

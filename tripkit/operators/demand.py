@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripkit.functions.calendar import DAY_NAMES, day_label, is_weekend, trip_date
+from tripkit.functions.calendar import DAY_NAMES, day_label, hour_start, is_weekend, trip_date
 from tripkit.operators.cleaning import VALID_TRIP_PREDICATE_SQL as _VALID
 from tripkit.operators.common import dow_col, hour_col, share_of_total, sum_or_zero
 
@@ -183,8 +183,6 @@ def hourly_change(df: DataFrame) -> DataFrame:
     is an equi-join on ``hour_start - 1 hour`` instead of an unpartitioned
     ``lag`` window, so no step gathers the series into one task.
     """
-    from tripkit.functions.calendar import hour_start
-
     dated = df.where(F.col("pickup_datetime").isNotNull())
     counts = dated.groupBy(hour_start().alias("hour_start")).agg(
         F.count(F.lit(1)).alias("trips")

@@ -22,10 +22,10 @@ broadcast behind a row-count check.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripkit.functions.rules import names_where
+from tripkit.functions.rules import is_valid, names_where
 from tripkit.sources.workspace import checkpoint_root
 from tripkit.sources.schemas import TRIP_FIELDS
 
@@ -189,8 +189,6 @@ def file_line_report(classified: DataFrame, valid: Column) -> DataFrame:
 
 def reject_line_report(lines: DataFrame) -> DataFrame:
     """Line counts per landed file, including files holding only a header."""
-    from tripkit.functions.rules import is_valid
-
     per_file = file_line_report(classify_lines(lines), is_valid())
     files = lines.groupBy("source_file").agg(F.max("landed_at").alias("landed_at"))
     out = files.join(per_file.drop("landed_at"), "source_file", "left")
@@ -259,8 +257,6 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
     file in that order with the same content.  Fingerprints find
     candidates; the line-by-line check confirms them exactly.
     """
-    from pyspark.sql import Window
-
     fp = file_fingerprints(lines)
     w = Window.partitionBy(*FINGERPRINT).orderBy("landed_at", "source_file")
     ranked = fp.withColumn("duplicate_of", F.first("source_file").over(w)).withColumn(
