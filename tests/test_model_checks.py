@@ -15,7 +15,7 @@ FEATURES = ("trip_distance", "passenger_count", "pickup_hour", "is_weekend")
 @pytest.fixture(scope="module")
 def model_frame(spark, sf001):
     rows = cleaning.enrich_trips(reports.valid_trips(spark, sf001)).where("pickup_datetime IS NOT NULL")
-    return rows.select("trip_id", "received_at", *FEATURES, "fare_amount").toPandas()
+    return rows.select("trip_id", "received_at", "pickup_zone_id", *FEATURES, "fare_amount").toPandas()
 
 
 def test_hourly_fare_residuals_match_full_fit(spark, sf001, model_frame):
@@ -151,3 +151,15 @@ def test_end_to_end_summary(spark, sf001, full_fit):
     r2 = 1 - ((y - pred) ** 2).sum() / ((y - y.mean()) ** 2).sum()
     tol = 0.03 + 2 / math.sqrt(r.test_rows)
     assert abs(r.rmse - rmse) <= tol * rmse and abs(r.r2 - r2) <= tol * abs(r2)
+
+
+def test_zone_hour_residuals_match_full_fit(spark, sf001, model_frame, full_fit):
+    _, pred, y = full_fit
+    frame = model_frame.assign(res=y - pred).dropna(subset=["pickup_zone_id"])
+    expect = frame.groupby(["pickup_zone_id", "pickup_hour"])["res"].agg(["count", "mean"])
+    got = modeling.zone_hour_fare_residuals(spark, sf001).toPandas().set_index(["pickup_zone_id", "pickup_hour"])
+    assert len(got) == len(expect)
+    joined = expect.join(got, how="inner")
+    assert len(joined) == len(expect)
+    assert (joined["count"] == joined["trips"]).all()
+    assert np.allclose(joined["mean"], joined["mean_residual"], atol=1e-6)
