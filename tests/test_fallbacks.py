@@ -49,3 +49,35 @@ def test_hot_zone_is_combined_before_the_shuffle(spark):
     assert tree.index("partial_count(1)") > exchange
     got = {r.pickup_zone_id: r.trips for r in out.collect()}
     assert got[132] == 1000 and sum(got.values()) == 3000
+
+
+def test_run_sql_over_a_view(spark, sf001):
+    from tripkit.sources.tables import read_trips, run_sql
+
+    out = run_sql(read_trips(spark, sf001), "SELECT count(*) AS n FROM traffic_table WHERE fare_amount >= 2.5")
+    assert out.first().n == read_trips(spark, sf001).where("fare_amount >= 2.5").count()
+
+
+def test_csv_read_with_inference(spark, odd, scratch):
+    import os
+
+    from tripkit.sources import csv_export
+    from tripkit.sources.tables import read_trips
+
+    path = os.path.join(scratch, "csv")
+    trips = read_trips(spark, odd)
+    csv_export.write_trips_csv(trips, path)
+    inferred = csv_export.read_trips_csv(spark, path, infer=True)
+    assert inferred.count() == trips.count()
+    assert dict(inferred.dtypes)["trip_id"] == "bigint"
+
+
+def test_keyed_sampling_rejects_null_keys(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from tripkit.operators import sampling
+
+    df = spark.createDataFrame([(1,), (None,)], "trip_id bigint")
+    with pytest.raises(PySparkException):
+        sampling.sample_rows(df, 0.5, 42, key="trip_id").collect()
