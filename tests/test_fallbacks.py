@@ -81,3 +81,18 @@ def test_keyed_sampling_rejects_null_keys(spark):
     df = spark.createDataFrame([(1,), (None,)], "trip_id bigint")
     with pytest.raises(PySparkException):
         sampling.sample_rows(df, 0.5, 42, key="trip_id").collect()
+
+
+def test_lateness_ignores_the_session_time_zone(spark):
+    from tripkit.operators.profiling import late_arrival_profile
+
+    # Made-up rows for the test: 2026-03-08 02:00 is a daylight-saving gap in New York.
+    rows = [(1, datetime(2026, 3, 8, 1, 30), 1, 2, 1, 2.0, 9.0, 0.5, datetime(2026, 3, 8, 2, 40))]
+    df = spark.createDataFrame(rows, TRIPS_SCHEMA)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        bands = {r.band: r.rows for r in late_arrival_profile(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert bands == {"1h_to_6h": 1}
