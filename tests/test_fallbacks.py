@@ -86,8 +86,10 @@ def test_keyed_sampling_rejects_null_keys(spark):
 def test_lateness_ignores_the_session_time_zone(spark):
     from tripkit.operators.profiling import late_arrival_profile
 
-    # Made-up rows for the test: 2026-03-08 02:00 is a daylight-saving gap in New York.
-    rows = [(1, datetime(2026, 3, 8, 1, 30), 1, 2, 1, 2.0, 9.0, 0.5, datetime(2026, 3, 8, 2, 40))]
+    # Made-up row for the test: New York clocks jump from 02:00 to 03:00 on
+    # 2026-03-08, so 01:30 -> 03:20 is 1 h 50 min on the wall clock but only
+    # 50 min of elapsed zoned time.
+    rows = [(1, datetime(2026, 3, 8, 1, 30), 1, 2, 1, 2.0, 9.0, 0.5, datetime(2026, 3, 8, 3, 20))]
     df = spark.createDataFrame(rows, TRIPS_SCHEMA)
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
