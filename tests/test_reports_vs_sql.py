@@ -80,3 +80,18 @@ def test_matches_expected_sql(spark, sf001, name):
 def test_odd_tables(spark, odd, name):
     job, sql = CASES[name]
     assert_same(job(spark, odd), odd, sql, ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["hourly_demand", "weekly_demand", "hourly_change", "rolling_daily_trips", "late_arrival_profile",
+     "daily_trip_counts", "enrich_trips", "parse_trip_lines"],
+)
+def test_independent_of_session_time_zone(spark, sf001, name):
+    job, sql = CASES[name]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert_same(job(spark, sf001), sf001, sql, ordered=name in ORDERED)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
