@@ -122,12 +122,17 @@ def ingest_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rows of the well-formed lines; malformed lines are written to a quarantine."""
-    lines = read_trip_lines(spark, data_dir)
-    quarantine = os.path.join(new_work_dir(spark, "parse"), "quarantine")
-    trip_files.malformed_lines(trip_files.classify_lines(lines)).write.mode("overwrite").parquet(quarantine)
-    log.info("parse: malformed lines quarantined in %s", quarantine)
-    return trip_files.parse_trip_lines(lines)
+    """Typed rows of the well-formed lines; malformed lines are kept in a quarantine.
+
+    Lines are classified once and written partitioned by status, so the
+    quarantine is the ``status=malformed`` directory and the result a read of
+    ``status=parsed`` (partition pruning) - no second parsing pass.
+    """
+    path = os.path.join(new_work_dir(spark, "parse"), "lines")
+    classified = trip_files.classify_lines(read_trip_lines(spark, data_dir))
+    classified.write.mode("overwrite").partitionBy("status").parquet(path)
+    log.info("parse: malformed lines quarantined in %s/status=malformed", path)
+    return trip_files.parsed_rows(spark.read.parquet(path))
 
 
 def reject_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
