@@ -98,3 +98,19 @@ def test_lateness_ignores_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert bands == {"1h_to_6h": 1}
+
+
+def test_store_keeps_null_weekday_in_default_directory(spark, scratch):
+    import os
+
+    from tripkit.operators import cleaning
+    from tripkit.sources import store
+
+    ts = datetime(2026, 1, 3, 9)
+    rows = [(1, ts, 1, 2, 1, 2.0, 9.0, 0.5, ts), (2, None, 1, 2, 1, 2.0, 9.0, 0.5, ts)]
+    path = os.path.join(scratch, "store")
+    store.write_store(cleaning.curate_trips(spark.createDataFrame(rows, TRIPS_SCHEMA)), path)
+    assert "day_of_week=__HIVE_DEFAULT_PARTITION__" in os.listdir(path)
+    back = {r.trip_id: (r.day_of_week, r.is_weekend) for r in store.read_store(spark, path).collect()}
+    assert back == {1: (7, 1), 2: (None, 0)}
+    assert store.read_store(spark, path, days=[1, 7]).count() == 1
