@@ -11,10 +11,13 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+#: The private folder of this process, made when a local session names none.
+_private_roots: list[str] = []
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up on a local session if missing."""
@@ -26,8 +29,9 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"set {CHECKPOINT_KEY} to a folder shared by all executors"
             )
-        root = tempfile.mkdtemp(prefix="tripkit-")
-        spark.conf.set(CHECKPOINT_KEY, root)
+        if not _private_roots:
+            _private_roots.append(tempfile.mkdtemp(prefix="tripkit-"))
+        root = _private_roots[0]
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     return root
@@ -36,3 +40,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A folder path, unique to this call, below the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), "work", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written below the shared checkpoint folder and read back.
+
+    This cuts the lineage: a lost executor costs a reread, not a recomputation.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
