@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripkit.llm.hashing import rolling_hashes
 from tripkit.llm.tables import read_corpus_table
 
 WINDOW_WORDS = 13
@@ -40,7 +41,6 @@ _WORD_BYTES = bytes(
 )
 #: Words scanned at a time, so that long documents and large batches fit in memory.
 _CHUNK_WORDS = 1_000_000
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 SPANS = T.ArrayType(
     T.StructType([T.StructField("start", T.IntegerType()), T.StructField("stop", T.IntegerType())])
@@ -93,14 +93,6 @@ def window_hits(index: NgramIndex, ids: np.ndarray) -> Iterator[tuple[int, int,
                 yield i, length, items
 
 
-def rolling_hashes(ids: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of each run of ``length`` word ids."""
-    hashes = np.zeros(len(ids) - length + 1, np.uint64)
-    for i in range(length):
-        hashes = hashes * _MULTIPLIER + ids[i : len(ids) - length + 1 + i].astype(np.uint64)
-    return hashes
-
-
 def mark_passages(
     docs: DataFrame,
     benchmark: DataFrame,
