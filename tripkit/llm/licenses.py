@@ -1,6 +1,6 @@
 """Licence scan: what licence each file is under, by its own notice or its folder's.
 
-Lines that share words with the licence templates are compared with each
+Lines that speak of licences or rights are compared with each
 template as sparse TF-IDF vectors; the best cosine names the licence of a
 file.  A file without a notice inherits from the nearest folder above it that
 has a licence file.
@@ -43,6 +43,8 @@ TEMPLATES = (
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal."),
     ("Proprietary", "Copyright. All rights reserved."),
 )
+#: A line without any of these words is no notice; each template has one.
+MARKERS = frozenset("license licensed licence licenced copyright rights granted permitted terms domain".split())
 MIN_COSINE = 0.7
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|notice)([._-].*)?$"
 
@@ -78,7 +80,6 @@ class NoticeMatcher:
         self.weights = {w: math.log((1 + texts) / (1 + frequencies.get(w, 0))) + 0.1 for w in VOCABULARY}
         self.other = math.log(1 + texts) / 2 + 0.1  # for words that no template has
         self.templates = [(name, self.vector(words_in(notice))) for name, notice in TEMPLATES]
-        self.telling = {w for w in VOCABULARY if self.weights[w] > self.weights["the"] + 1}
 
     def vector(self, words: list[str]) -> dict[str, float]:
         raw = {w: n * self.weights.get(w, self.other) for w, n in Counter(words).items()}
@@ -90,7 +91,7 @@ class NoticeMatcher:
         found: tuple[str | None, float, str | None] = (None, 0.0, None)
         for line in text.splitlines():
             words = words_in(line)
-            if len(self.telling.intersection(words)) < 2:
+            if MARKERS.isdisjoint(words):
                 continue
             vector = self.vector(words)
             for name, template in self.templates:
