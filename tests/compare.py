@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("trips", "trip_lines", "zones")
+TABLES = ("trips", "trip_ends", "trip_lines", "zones")
 
 
 def duck(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

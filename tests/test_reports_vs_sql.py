@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same
-from tripkit.operators import cleaning, correlation, dedupe, demand, profiling, quantiles, zones
+from tripkit.operators import cleaning, correlation, dedupe, demand, profiling, quantiles, rides, zones
 from tripkit.plans import ingest, modeling, reports, upsert
 from tripkit.sources import trip_files
 
@@ -59,6 +59,9 @@ CASES = {
     "upsert_trip_store": (upsert.upsert_trip_store, upsert.UPSERT_TRIP_STORE_SQL),
     "zone_fare_per_mile": (reports.zone_fare_per_mile, zones.ZONE_FARE_PER_MILE_SQL),
     "resend_rate_by_day": (reports.resend_rate_by_day, dedupe.RESEND_RATE_BY_DAY_SQL),
+    "traffic_speed_report": (reports.traffic_speed_report, rides.TRAFFIC_SPEED_SQL),
+    "trips_in_progress": (reports.trips_in_progress, rides.TRIPS_IN_PROGRESS_SQL),
+    "reread_trips_csv": (ingest.reread_trips_csv, "SELECT * EXCLUDE (received_at) FROM trips"),
 }
 
 ORDERED = {"hourly_demand", "demand_matrix"}
@@ -75,7 +78,8 @@ def test_matches_expected_sql(spark, sf001, name):
     ["hourly_demand", "conflicting_resends", "latest_trip_versions", "drop_exact_duplicates",
      "validation_counts", "null_profile", "correlation_matrix", "trips_with_zones",
      "parse_trip_lines", "quarantine_trips", "unknown_zone_trips", "measure_summary",
-     "resend_rate_by_day", "zone_fare_per_mile"],
+     "resend_rate_by_day", "zone_fare_per_mile", "traffic_speed_report", "trips_in_progress",
+     "reread_trips_csv"],
 )
 def test_odd_tables(spark, odd, name):
     job, sql = CASES[name]

@@ -31,12 +31,9 @@ def latest_trip_versions(df: DataFrame) -> DataFrame:
     struct led by received_at picks one well-defined row.
     """
     others = [c for c in df.columns if c not in ("trip_id", "received_at")]
-    per_version = df.groupBy("trip_id", "received_at").agg(
-        *[F.first(c).alias(c) for c in others]
-    )
-    g = per_version.groupBy("trip_id").agg(
+    g = df.groupBy("trip_id").agg(
         F.max(F.struct("received_at", *others)).alias("latest"),
-        F.count(F.lit(1)).alias("versions"),
+        F.size(F.collect_set("received_at")).cast("bigint").alias("versions"),
     )
     return g.select(
         "trip_id", *[F.col(f"latest.{c}").alias(c) for c in df.columns if c != "trip_id"],

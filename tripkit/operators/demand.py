@@ -288,10 +288,10 @@ def weekend_vs_weekday(df: DataFrame) -> DataFrame:
     return per_date.groupBy("is_weekend").agg(
         F.sum("n").alias("trips"),
         F.count("trip_date").alias("days"),
-        (F.sum("n") / F.count("trip_date")).alias("trips_per_day"),
+        F.try_divide(F.sum("n"), F.count("trip_date")).alias("trips_per_day"),
         (F.sum("fare") / F.sum("n")).alias("avg_fare"),
         (F.sum("dist") / F.sum("n")).alias("avg_distance"),
-        (F.sum("tip") / F.sum("n_tip")).alias("avg_tip"),
+        F.try_divide(F.sum("tip"), F.sum("n_tip")).alias("avg_tip"),
     )
 
 

@@ -237,7 +237,10 @@ GROUP BY 1, 2
 
 
 def service_zone_share(trips: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Trips, share, mean fare and distance per pickup service zone (lower-cased)."""
+    """Trips, share, mean fare and distance per pickup service zone.
+
+    ``lookup`` is the zone table as delivered: every label counts, trimmed and lower-cased.
+    """
     pre = _by_pickup_zone(
         trips,
         [],

@@ -121,6 +121,13 @@ def ingest_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_store(spark, res.store_path, schema=FILE_CURATED_SCHEMA)
 
 
+def reread_trips_csv(spark: SparkSession, data_dir: str, infer: bool = False) -> DataFrame:
+    """Write the raw trips as headed CSV and read them back as typed rows."""
+    path = os.path.join(new_work_dir(spark, "csv-trips"), "trips")
+    csv_export.write_trips_csv(read_trips(spark, data_dir), path)
+    return csv_export.read_trips_csv(spark, path, infer)
+
+
 def parse_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of the well-formed lines; malformed lines are kept in a quarantine.
 
@@ -132,7 +139,7 @@ def parse_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     classified = trip_files.classify_lines(read_trip_lines(spark, data_dir))
     classified.write.mode("overwrite").partitionBy("status").parquet(path)
     log.info("parse: malformed lines quarantined in %s/status=malformed", path)
-    return trip_files.parsed_rows(spark.read.parquet(path))
+    return trip_files.parsed_rows(spark.read.schema(classified.schema).parquet(path))
 
 
 def reject_line_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripkit.operators import cleaning, correlation, dedupe, demand, profiling, quantiles, zones
+from tripkit.operators import cleaning, correlation, dedupe, demand, profiling, quantiles, rides, zones
 from tripkit.operators.sampling import label_split, sample_rows
-from tripkit.sources.tables import read_trips, read_zones
+from tripkit.sources.tables import read_table, read_trips, read_zones
 
 
 def valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +203,7 @@ def borough_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def service_zone_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zones.service_zone_share(valid_trips(spark, data_dir), _lookup(spark, data_dir))
+    return zones.service_zone_share(valid_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
 def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,3 +232,15 @@ def zone_fare_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resend_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe.resend_rate_by_day(read_trips(spark, data_dir))
+
+
+def _finished_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rides.finished_rides(read_trips(spark, data_dir), read_table(spark, data_dir, "trip_ends"))
+
+
+def traffic_speed_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rides.traffic_speed(_finished_rides(spark, data_dir))
+
+
+def trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rides.trips_in_progress(_finished_rides(spark, data_dir))

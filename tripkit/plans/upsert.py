@@ -1,19 +1,17 @@
 """Batch-by-batch upsert of trip records into a curated store keyed by trip_id.
 
 Records are applied in batches by the date of ``received_at``, oldest first.
-Each batch keeps, per trip_id, its latest version; the store drops every
-trip the batch mentions and adds the batch's latest versions that pass the
-validity rules - so a trip whose newest version is invalid disappears even
-if an older version was valid.
-
-Layout under ``root``: ``batches/received_date=<d>/`` holds the records
-staged by batch, ``snapshots/<n>/day_of_week=<d>/...`` the store after
-batch n, and ``commits/`` records each finished batch.  A
-batch writes its snapshot with overwrite, then commits; rerunning a batch
-rewrites the same snapshot from the same inputs, and a restarted run
-resumes after the last commit.  Snapshots stay in place as the store's
-history.  Each batch rewrites the store once - a table format with MERGE
-would rewrite only the touched files.
+Each batch adds one delta: the latest version that it has of every trip,
+valid or not.  Reading resolves the deltas to the newest version of each
+trip and keeps it if it passes the validity rules, so a trip whose newest
+version is invalid disappears even if an older one was valid.
+
+``deltas/day_of_week=<d>/ingest_batch=<n>`` holds the rows and ``commits/``
+a record of each finished batch.  Every ``COMPACT_EVERY`` batches the delta
+holds all trips so far, and reading starts there.  A batch is known by its
+date and a checksum of its rows: handing over the same records again changes
+nothing, and new records are applied whatever dates have been seen before.
+A stopped run resumes after its last commit.
 """
 
 from __future__ import annotations
@@ -23,21 +21,17 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from tripkit.functions.calendar import with_calendar
 from tripkit.functions.rules import is_valid
 from tripkit.sources.schemas import CURATED_SCHEMA, TRIPS_SCHEMA
-from tripkit.sources.store import read_store, write_store
 from tripkit.sources.tables import read_trips
 from tripkit.sources.workspace import new_work_dir
 from tripkit.streaming.sinks import write_batch
 
-COMMITS_SCHEMA = "batch_date date, ingest_batch bigint"
-
-
-def _snapshot(root: str, n: int) -> str:
-    return os.path.join(root, "snapshots", f"{n:06d}")
+COMMITS_SCHEMA = "batch_date date, rows bigint, checksum decimal(38,0), compacted boolean, ingest_batch bigint"
+COMPACT_EVERY = 32
 
 
 def committed_batches(spark: SparkSession, root: str) -> DataFrame | None:
@@ -59,71 +53,58 @@ def latest_in_batch(batch: DataFrame) -> DataFrame:
     return g.select("r.*")
 
 
-def merge_batch(store: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The store after applying one batch of trip records."""
-    latest = latest_in_batch(batch)
-    added = with_calendar(latest.where(is_valid())).select(*CURATED_SCHEMA.fieldNames())
-    if store is None:
-        return added
-    kept = store.join(latest.select("trip_id"), "trip_id", "left_anti")
-    return kept.unionByName(added)
-
-
-BATCH_COLUMN = "received_date"
-
-
-def stage_batches(spark: SparkSession, trips: DataFrame, root: str) -> DataFrame:
-    """Write the records once, partitioned by received date, and read them back.
-
-    Each batch then reads only its own directory (partition pruning) instead
-    of filtering the whole table.  Rewriting the staging on a rerun is
-    idempotent.
-    """
-    path = os.path.join(root, "batches")
-    (
-        trips.withColumn(BATCH_COLUMN, F.to_date("received_at"))
-        .write.mode("overwrite")
-        .partitionBy(BATCH_COLUMN)
-        .parquet(path)
-    )
-    schema = StructType([*TRIPS_SCHEMA.fields, StructField(BATCH_COLUMN, DateType())])
-    return spark.read.schema(schema).parquet(path)
-
-
-def apply_batch(spark: SparkSession, root: str, staged: DataFrame, n: int, batch_date) -> None:
-    prev = read_store(spark, _snapshot(root, n - 1)) if n > 0 else None
-    batch = staged.where(F.col(BATCH_COLUMN) == F.lit(batch_date)).drop(BATCH_COLUMN)
-    write_store(merge_batch(prev, batch), _snapshot(root, n))
-    commit = spark.createDataFrame([(batch_date,)], "batch_date date")
+def apply_batch(spark: SparkSession, root: str, batch: DataFrame, n: int, key: tuple) -> None:
+    """Write batch ``n`` and commit it; ``key`` is its date, row count and checksum."""
+    compacted = n % COMPACT_EVERY == COMPACT_EVERY - 1
+    rows = batch.select(*TRIPS_SCHEMA.fieldNames())
+    if compacted:
+        rows = rows.unionByName(_versions(spark, root).select(*TRIPS_SCHEMA.fieldNames()))
+    write_batch(with_calendar(latest_in_batch(rows)), os.path.join(root, "deltas"), n, ("day_of_week",))
+    commit = spark.createDataFrame([(*key, compacted)], COMMITS_SCHEMA.rpartition(",")[0])
     write_batch(commit, os.path.join(root, "commits"), n)
 
 
 def run_upsert(spark: SparkSession, trips: DataFrame, root: str, stop_after: int | None = None) -> int:
-    """Apply every uncommitted batch in order; return the last committed batch.
+    """Apply every batch of ``trips`` that is not committed; return how many were applied.
 
     ``stop_after`` ends the run after that many batches (to stop early).
-    The batch dates are the distinct received dates - one per day of feed.
     """
-    staged = stage_batches(spark, trips, root)
-    dates = [r[0] for r in staged.select(BATCH_COLUMN).distinct().orderBy(BATCH_COLUMN).collect()]
+    by_date = trips.groupBy(F.to_date("received_at").alias("batch_date")).agg(
+        F.count("*").alias("rows"), F.sum(F.xxhash64(*TRIPS_SCHEMA.fieldNames()).cast("decimal(38,0)")).alias("checksum")
+    )
+    # One row for each day of feed.
+    found = [tuple(r) for r in by_date.orderBy("batch_date").collect()]
+    done = committed_batches(spark, root)
+    commits = [] if done is None else done.collect()
+    seen = {(c.batch_date, c.rows, c.checksum) for c in commits}
+    waiting = [key for key in found if key not in seen][:stop_after]
+    if not waiting:
+        return 0
+    dates = [key[0] for key in waiting]
+    # The waiting records are written once by date, so that each batch reads only its own.
+    path = new_work_dir(spark, "upsert-batches")
+    dated = trips.withColumn("received_date", F.to_date("received_at"))
+    dated.where(F.col("received_date").isin(dates)).write.partitionBy("received_date").parquet(path)
+    staged = spark.read.schema(StructType([*TRIPS_SCHEMA.fields, StructField("received_date", DateType())])).parquet(path)
+    start = max((c.ingest_batch for c in commits), default=-1) + 1
+    for n, key in enumerate(waiting, start):
+        apply_batch(spark, root, staged.where(F.col("received_date") == F.lit(key[0])), n, key)
+    return len(waiting)
+
+
+def _versions(spark: SparkSession, root: str) -> DataFrame:
+    """The committed deltas from the last compacted one on."""
     done = committed_batches(spark, root)
-    start = 0
-    if done is not None:
-        last = done.agg(F.max("ingest_batch")).first()[0]
-        start = 0 if last is None else int(last) + 1
-    applied = 0
-    for n in range(start, len(dates)):
-        if stop_after is not None and applied >= stop_after:
-            return n - 1
-        apply_batch(spark, root, staged, n, dates[n])
-        applied += 1
-    return len(dates) - 1
+    span = done.agg(F.max(F.when(F.col("compacted"), F.col("ingest_batch"))), F.max("ingest_batch")).first()
+    schema = StructType([*CURATED_SCHEMA.fields, StructField("ingest_batch", LongType())])
+    deltas = spark.read.schema(schema).parquet(os.path.join(root, "deltas"))
+    return deltas.where(F.col("ingest_batch").between(span[0] or 0, span[1]))
 
 
 def read_upserted(spark: SparkSession, root: str) -> DataFrame:
-    done = committed_batches(spark, root)
-    last = done.agg(F.max("ingest_batch")).first()[0]
-    return read_store(spark, _snapshot(root, int(last)))
+    """The store: the newest version of each trip, where it is valid."""
+    columns = CURATED_SCHEMA.fieldNames()
+    return latest_in_batch(_versions(spark, root).select(*columns)).where(is_valid())
 
 
 def upsert_trip_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,15 @@
 
 Fields follow the eight-column header, comma-joined with no quoting;
 integers in decimal, the timestamp as ``yyyy-MM-dd HH:mm:ss``, a double as
-Java's shortest round-tripping text (``NaN`` for NaN) and a null as an
-empty field.  Spark's CSV writer emits one header per part file.
+a plain decimal that reads back as the same value (``NaN`` for NaN) and a
+null as an empty field.  Spark's CSV writer emits one header per part file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructType
 
 from tripkit.sources.schemas import TRIP_COLUMNS, TRIP_FIELDS
 
@@ -19,10 +19,24 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 RAW_CSV_SCHEMA = StructType(list(TRIP_FIELDS))
 
 
+def _plain_decimal(name: str) -> Column:
+    """A double as text without an exponent, which line parsers reject."""
+    text = F.col(name).cast("string")
+    sign, digits, power = (F.regexp_extract(text, r"^(-?)([0-9.]+)E(-?[0-9]+)$", i) for i in (1, 2, 3))
+    places, whole = power.try_cast("int"), F.replace(digits, F.lit("."), F.lit(""))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -places - 1), whole)
+    point = places + 1  # the shortest text has one digit before its point
+    large = F.concat(
+        sign, F.rpad(F.substring(whole, F.lit(1), point), point, F.lit("0")), F.lit("."),
+        F.rpad(F.substring(whole, point + 1, F.length(whole)), F.greatest(F.length(whole) - point, F.lit(1)), F.lit("0")),
+    )
+    return F.when(F.contains(text, F.lit("E")), F.when(places < 0, small).otherwise(large)).otherwise(text).alias(name)
+
+
 def write_trips_csv(df: DataFrame, path: str) -> None:
     """Write the eight trip columns as headed CSV under ``path``, replacing earlier output."""
     (
-        df.select(*TRIP_COLUMNS)
+        df.select(*[_plain_decimal(f.name) if f.dataType == DoubleType() else f.name for f in TRIP_FIELDS])
         .write.mode("overwrite")
         .option("header", True)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
@@ -50,5 +64,6 @@ def read_trips_csv(spark: SparkSession, path: str, infer: bool = False) -> DataF
         .option("mode", "PERMISSIVE")
     )
     if infer:
-        return reader.option("inferSchema", True).csv(path)
+        found = reader.option("inferSchema", True).csv(path)
+        return found.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in TRIP_FIELDS])
     return reader.schema(RAW_CSV_SCHEMA).option("enforceSchema", False).csv(path)

@@ -59,6 +59,14 @@ TRIP_LINES_SCHEMA = StructType(
     ]
 )
 
+TRIP_ENDS_SCHEMA = StructType(
+    [
+        StructField("trip_id", LongType()),
+        StructField("dropoff_datetime", TimestampNTZType()),
+        StructField("received_at", TimestampNTZType()),
+    ]
+)
+
 ZONES_SCHEMA = StructType(
     [
         StructField("zone_id", IntegerType()),
@@ -83,6 +91,7 @@ QUARANTINE_LINE_SCHEMA = StructType(
 
 TABLE_SCHEMAS = {
     "trips": TRIPS_SCHEMA,
+    "trip_ends": TRIP_ENDS_SCHEMA,
     "trip_lines": TRIP_LINES_SCHEMA,
     "zones": ZONES_SCHEMA,
 }

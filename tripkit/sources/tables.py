@@ -37,7 +37,7 @@ def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "zones")
 
 
-def run_sql(df: DataFrame, sql: str, view: str = "traffic_table") -> DataFrame:
+def run_sql(df: DataFrame, sql: str, view: str = "trips") -> DataFrame:
     """Register ``df`` as a session view and run ``sql`` against it."""
     df.createOrReplaceTempView(view)
     return df.sparkSession.sql(sql)

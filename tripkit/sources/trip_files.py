@@ -29,9 +29,9 @@ from tripkit.functions.rules import is_valid, names_where
 from tripkit.sources.workspace import checkpoint_root
 from tripkit.sources.schemas import TRIP_FIELDS
 
-INT_PATTERN = r"^-?[0-9]+$"
-DOUBLE_PATTERN = r"^(-?([0-9]+(\.[0-9]*)?|\.[0-9]+)|NaN)$"
-TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+INT_PATTERN = r"^-?[0-9]+\z"
+DOUBLE_PATTERN = r"^(-?([0-9]+(\.[0-9]*)?|\.[0-9]+)|NaN)\z"
+TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
 
 # Largest header table broadcast to the line scan: one row per file of about
 # 150 bytes, so 100,000 files stay near 15 MB.  Beyond it the join shuffles
