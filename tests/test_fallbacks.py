@@ -54,7 +54,7 @@ def test_hot_zone_is_combined_before_the_shuffle(spark):
 def test_run_sql_over_a_view(spark, sf001):
     from tripkit.sources.tables import read_trips, run_sql
 
-    out = run_sql(read_trips(spark, sf001), "SELECT count(*) AS n FROM traffic_table WHERE fare_amount >= 2.5")
+    out = run_sql(read_trips(spark, sf001), "SELECT count(*) AS n FROM trips WHERE fare_amount >= 2.5")
     assert out.first().n == read_trips(spark, sf001).where("fare_amount >= 2.5").count()
 
 
