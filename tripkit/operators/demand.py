@@ -8,7 +8,7 @@ the grouping domain (hours, weekdays, dates, bins), never by row count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripkit.functions.calendar import DAY_NAMES, day_label, hour_start, is_weekend, trip_date
@@ -178,38 +178,29 @@ def hourly_change(df: DataFrame) -> DataFrame:
     """Trips per clock hour over the full span, zeros included, with the change
     from the hour before.
 
-    The hour spine comes from the data's first and last hour (its size is the
-    time span in hours, independent of row count).  The previous hour's count
-    is an equi-join on ``hour_start - 1 hour`` instead of an unpartitioned
-    ``lag`` window, so no step gathers the series into one task.
+    Trips are scanned and counted once.  The windows order the hourly counts,
+    whose number is bounded by the time span, never the trips.
     """
     dated = df.where(F.col("pickup_datetime").isNotNull())
     counts = dated.groupBy(hour_start().alias("hour_start")).agg(
         F.count(F.lit(1)).alias("trips")
     )
-    bounds = counts.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi"))
-    spine = bounds.select(
-        "lo",
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"),
-    )
-    cur = spine.join(counts, "hour_start", "left")
-    prev = counts.select(
-        (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_start"),
-        F.col("trips").alias("p"),
-    )
-    out = cur.join(prev, "hour_start", "left")
-    trips = F.coalesce(F.col("trips"), F.lit(0).cast("bigint"))
-    prev_trips = F.when(F.col("hour_start") == F.col("lo"), F.lit(None).cast("bigint")).otherwise(
-        F.coalesce(F.col("p"), F.lit(0).cast("bigint"))
-    )
-    return out.select(
-        "hour_start",
-        trips.alias("trips"),
-        prev_trips.alias("prev_trips"),
-        (trips - prev_trips).alias("change"),
+    series = _fill_gaps(counts, "hour_start", "INTERVAL 1 HOUR")
+    prev_trips = F.lag("trips").over(Window.orderBy("hour_start"))
+    return series.withColumn("prev_trips", prev_trips).select(
+        "hour_start", "trips", "prev_trips", (F.col("trips") - F.col("prev_trips")).alias("change")
     )
 
 
+def _fill_gaps(counts: DataFrame, time_col: str, step: str) -> DataFrame:
+    """``counts`` (time, trips) with a zero row for each missing step between its first and last."""
+    before = F.lag(time_col).over(Window.orderBy(time_col)) + F.expr(step)
+    since = counts.withColumn("_from", F.coalesce(before.cast(counts.schema[time_col].dataType), time_col))
+    each = since.withColumn("_at", F.explode(F.sequence("_from", time_col, F.expr(step))))
+    trips = F.when(F.col("_at") == F.col(time_col), F.col("trips")).otherwise(F.lit(0).cast("bigint"))
+    return each.select(F.col("_at").alias(time_col), trips.alias("trips"))
+
+
 HOURLY_CHANGE_SQL = f"""
 WITH c AS (
   SELECT date_trunc('hour', pickup_datetime) AS hour_start, count(*) AS trips
@@ -229,29 +220,14 @@ FROM j
 def rolling_daily_trips(df: DataFrame, window_days: int = 7) -> DataFrame:
     """Daily trips over the full date span with a trailing moving average.
 
-    Each day's count is sent to itself and the next ``window_days - 1`` dates
-    and summed there - a distributed aggregate instead of an ordered window
-    over the whole series.  Dates before the first date do not count.
+    Trips are scanned and counted once; the windows order one row per date.
+    Dates before the first date do not count.
     """
     dated = df.where(F.col("pickup_datetime").isNotNull())
     daily = dated.groupBy(trip_date().alias("trip_date")).agg(F.count(F.lit(1)).alias("trips"))
-    bounds = daily.agg(F.min("trip_date").alias("lo"), F.max("trip_date").alias("hi"))
-    spine = bounds.select("lo", F.explode(F.sequence("lo", "hi")).alias("trip_date"))
-    spread = daily.select(
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(window_days - 1)), lambda k: F.date_add("trip_date", k)
-            )
-        ).alias("trip_date"),
-        "trips",
-    )
-    window_sum = spread.groupBy("trip_date").agg(F.sum("trips").alias("w"))
-    out = spine.join(daily, "trip_date", "left").join(window_sum, "trip_date", "left")
-    n_days = F.least(F.lit(window_days), F.datediff("trip_date", "lo") + 1)
-    return out.select(
-        "trip_date",
-        F.coalesce("trips", F.lit(0).cast("bigint")).alias("trips"),
-        (F.coalesce("w", F.lit(0).cast("bigint")) / n_days).alias("avg_7d"),
+    trailing = Window.orderBy("trip_date").rowsBetween(1 - window_days, Window.currentRow)
+    return _fill_gaps(daily, "trip_date", "INTERVAL 1 DAY").withColumn(
+        "avg_7d", F.avg("trips").over(trailing)
     )
 
 

@@ -13,7 +13,6 @@ import logging
 import os
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +22,7 @@ from tripkit.sources import csv_export, trip_files
 from tripkit.sources.schemas import FILE_CURATED_SCHEMA
 from tripkit.sources.store import read_store, write_store
 from tripkit.sources.tables import read_trip_lines, read_trips
-from tripkit.sources.workspace import new_work_dir
-
+from tripkit.sources.workspace import new_work_dir, saved
 
 log = logging.getLogger("tripkit.ingest")
 
@@ -81,35 +79,32 @@ def export_trips_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_ingest_trip_files(lines: DataFrame, store_path: str, quarantine_path: str) -> IngestResult:
     """Parse landed lines by header, quarantine malformed ones, store valid trips.
 
-    The classified lines are persisted (memory, spilling to disk; a lost
-    block is recomputed from the landed lines) and feed both writes; the
-    line counts are observed during those writes, so there is no extra pass.
+    The classified lines are written once to the shared checkpoint folder and
+    feed both writes, each of which reads only the columns it needs; the line
+    counts are observed during the first write.
     """
-    classified = trip_files.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        st = F.col("status")
-        seen = Observation("lines")
-        bad = trip_files.malformed_lines(
-            classified.observe(
-                seen,
-                F.count_if(st != "empty").alias("data_lines"),
-                F.count_if(st == "malformed").alias("malformed"),
-            )
-        )
-        bad.write.mode("overwrite").parquet(quarantine_path)
-        out = Observation("curated")
-        rows = trip_files.parsed_rows(classified).drop("source_file", "line_no")
-        curated = enrich_trips(rows.where(is_valid())).observe(out, F.count(F.lit(1)).alias("rows"))
-        write_store(curated, store_path)
-        counts = seen.get
-        res = IngestResult(store_path, counts["data_lines"], out.get["rows"], quarantine_path,
-                           counts["malformed"])
-        log.info("file ingest: %d data lines read, %d malformed lines quarantined in %s, "
-                 "%d curated rows written to %s", res.raw_rows, res.malformed_lines,
-                 quarantine_path, res.written_rows, store_path)
-        return res
-    finally:
-        classified.unpersist()
+    st = F.col("status")
+    seen = Observation("lines")
+    classified = saved(
+        trip_files.classify_lines(lines).observe(
+            seen,
+            F.count_if(st != "empty").alias("data_lines"),
+            F.count_if(st == "malformed").alias("malformed"),
+        ),
+        "classified-lines",
+    )
+    trip_files.malformed_lines(classified).write.mode("overwrite").parquet(quarantine_path)
+    out = Observation("curated")
+    rows = trip_files.parsed_rows(classified).drop("source_file", "line_no")
+    curated = enrich_trips(rows.where(is_valid())).observe(out, F.count(F.lit(1)).alias("rows"))
+    write_store(curated, store_path)
+    counts = seen.get
+    res = IngestResult(store_path, counts["data_lines"], out.get["rows"], quarantine_path,
+                       counts["malformed"])
+    log.info("file ingest: %d data lines read, %d malformed lines quarantined in %s, "
+             "%d curated rows written to %s", res.raw_rows, res.malformed_lines,
+             quarantine_path, res.written_rows, store_path)
+    return res
 
 
 def ingest_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
