@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripkit.operators import cleaning, models as M
-from tripkit.sources import synthetic
+import synthetic
 
 N = 200_000
 

@@ -5,8 +5,7 @@ The package is a set of plain functions over the caller's SparkSession:
 * ``tripkit.functions`` - Column expressions (validity rules, calendar
   attributes, hashing and rounding helpers).
 * ``tripkit.sources`` - declared schemas, table readers, the landed-CSV
-  line parser, the weekday-partitioned Parquet store and a distributed
-  synthetic trip generator.
+  line parser and the weekday-partitioned Parquet store.
 * ``tripkit.operators`` - DataFrame -> DataFrame transforms: cleaning,
   profiling, de-duplication, demand summaries, quantiles, correlations,
   zone analytics and the MLlib fare models.
