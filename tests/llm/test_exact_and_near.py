@@ -84,3 +84,19 @@ def test_components_of_a_long_chain(spark):
     for r in found:
         groups[r.component].add(r.node)
     assert groups == {0: set(range(41)), 100: {100, 101}}
+
+
+def test_components_of_random_graphs(spark):
+    draw = random.Random(5)
+    edges = [(draw.randrange(400), draw.randrange(400)) for _ in range(190)]
+    edges += edges[:20] + [(500, 500)] + [(600, 600 + i) for i in range(1, 60)]  # repeats, a loop and a hub
+    least = {x: x for edge in edges for x in edge}
+    for _ in least:
+        for a, b in edges:
+            least[a] = least[b] = min(least[a], least[b])
+    found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == sorted(least.items())
+
+
+def test_components_of_no_edges(spark):
+    assert connected_components(spark.createDataFrame([], "a long, b long")).isEmpty()
