@@ -34,12 +34,12 @@ FILE_LOG_SCHEMA = (
 )
 
 
-def read_lines_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(TRIP_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing_dir)
-    )
+def read_lines_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """Landed lines; None takes all that has landed as one micro-batch."""
+    reader = spark.readStream.schema(TRIP_LINES_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 def _earlier_fingerprints(spark: SparkSession, log_path: str, batch_id: int) -> DataFrame | None:
@@ -88,9 +88,8 @@ def file_ingest_writer(store_path: str, quarantine_path: str, log_path: str, ski
         try:
             if skip_repeats:
                 files = classify_files(lines, _earlier_fingerprints(spark, log_path, batch_id)).persist()
-                # One row per file of this micro-batch (maxFilesPerTrigger bounds it).
                 keep = files.where(F.col("status") == "ingested").select("source_file")
-                todo = lines.join(F.broadcast(keep), "source_file")
+                todo = lines.join(keep, "source_file")
             else:
                 files = trip_files.file_fingerprints(lines).select(
                     "source_file", "landed_at", "n_lines", F.col("h64").cast("decimal(30,0)").alias("h64"),
