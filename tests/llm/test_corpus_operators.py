@@ -28,6 +28,17 @@ def test_benchmark_passages_are_marked_and_cut(spark):
     assert decontamination.drop_contaminated(docs, bench).count() == 2
 
 
+def test_neighbours_that_begin_with_a_passage_keep_their_own_spans(spark):
+    passages = [" ".join(f"{c}{i}" for i in range(13)) for c in "pq"]
+    bench = spark.createDataFrame(list(enumerate(passages)), BENCH)
+    docs = documents(spark, [(i, t, "a") for i, t in enumerate([passages[0], passages[0], passages[1] + " end"])]).coalesce(1)
+    for block_bytes in (10**6, 20):
+        marked = decontamination.mark_passages(docs, bench, block_bytes=block_bytes).orderBy("doc_id").collect()
+        assert [[tuple(s) for s in r.bench_spans] for r in marked] == [[(0, 13)]] * 3
+        cut = decontamination.cut_passages(docs, bench, block_bytes=block_bytes).orderBy("doc_id").collect()
+        assert [r.text for r in cut] == ["", "", " end"]
+
+
 def test_mix_reaches_its_targets(spark):
     rows = [(i, "w " * n, s) for i, (n, s) in enumerate([(5000, "a"), (3, "a"), (700, "b"), (0, "b"), (50, "c"), (900, None)])]
     docs = documents(spark, [*rows, (9, None, "c"), rows[2]])

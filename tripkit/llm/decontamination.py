@@ -162,7 +162,7 @@ def _scan(index: NgramIndex, texts: pa.Array, earlier: list) -> list[tuple]:
         for k, words in enumerate(chunk):
             spans, before = earlier[len(out)]
             if k in items or spans:
-                own = edges[starts[k] : starts[k + 1] + 1].copy()
+                own = edges[starts[k] : starts[k + 1]].copy()
                 for span in spans or ():
                     own[span["start"]] += 1
                     own[span["stop"]] -= 1
