@@ -51,10 +51,28 @@ def test_mix_reaches_its_targets(spark):
     assert sum(t for _, t in targets.values()) == pytest.approx(1.5 * sum(s for s, _ in targets.values()))
     assert all(abs(taken[s] - t) <= 1 and t <= 2 * size for s, (size, t) in targets.items())
     texts = mixing.mix_texts(docs, block_words=64).collect()
-    assert all(len(r.text.split(" ")) == r.n_words for r in texts)
+    assert all(len(r.text.split()) == r.n_words for r in texts)
     assert sum(r.n_words for r in texts) == sum(taken.values())
 
 
+def test_a_full_pass_gives_back_the_texts(spark):
+    code = "\n\tdef f(x):\n\t    return  x\r\n\n\n* item é\n" * 9
+    docs = documents(spark, [(1, code, "a"), (2, "no break at the end", "a"), (3, "  indented\n\n", "a"), (4, code + "z", "a")])
+    sized = docs.selectExpr("source", "size(split(trim(regexp_replace(text, '\\\\s+', ' ')), ' ')) AS words")
+    slots = mixing.draw_slots(mixing.source_targets(sized), block_words=16).collect()
+    block_of = {r.slot: r.block for r in slots}
+    mixed = {r.slot: r for r in mixing.mix_texts(docs, block_words=16).collect()}
+    assert mixed.keys() == block_of.keys()
+    assert all(len(r.text.split()) == r.n_words for r in mixed.values())
+    found = dict.fromkeys(range(1, 5), "")
+    for slot in sorted(range(max(block_of.values()) + 1), key=block_of.get):  # the first pass
+        at = 0
+        for doc, chars in zip(mixed[slot].doc_ids, mixed[slot].doc_chars, strict=True):
+            found[doc] += mixed[slot].text[at : at + chars]
+            at += chars + 1
+    assert found == {r.doc_id: r.text for r in docs.collect()}
+
+
 def test_block_permutation_is_one_to_one_and_has_an_inverse(spark):
     lit = mixing.F.lit
     rows = spark.range(1000).withColumn("to", mixing.permuted(mixing.F.col("id"), lit(1000), lit(7)))

@@ -30,6 +30,8 @@ from tripkit.llm.tables import read_corpus_table
 from tripkit.sources.workspace import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: A word with the white space after it; a text's first word also has what is before it.
+TOKEN = rf"[\x20\x09-\x0D]*{WORD}[\x20\x09-\x0D]*"
 BLOCK_WORDS = 1024
 SHARD_BLOCKS = 1024
 #: Weights of the sources in order of their names, repeating.
@@ -146,6 +148,10 @@ def lay_out(docs: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
 
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0))
+
+
 def _blocks_met(block_words: int) -> Column:
     first, last = F.col("start"), F.col("start") + F.col("words") - 1
     return F.sequence(F.floor(first / block_words), F.floor(last / block_words))
@@ -174,10 +180,12 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
 
 
 def mix_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The mixed training blocks: (shard, slot, source, n_words, doc_ids, text).
+    """The mixed training blocks: (shard, slot, source, n_words, doc_ids, doc_chars, text).
 
-    A block's words are joined by single spaces.  ``doc_ids`` are the ids of
-    the documents in the block, in order.
+    ``doc_ids`` are the ids of the documents in the block, in order, and
+    ``doc_chars`` the lengths of their parts of ``text``.  The parts keep their
+    white space; one line break is put between two documents, so that their
+    words stay apart.
     """
     words = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
     rows = docs.select(
@@ -185,26 +193,32 @@ def mix_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", s
         F.xxhash64(text_col).alias("check"), F.col(text_col).alias("text"),
     )
     sources = saved(source_targets(rows.select("source", "words")), "mix-sources")
-    laid = lay_out(rows, sources).where("words > 0").withColumn("all_words", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
+    laid = lay_out(rows, sources).where("words > 0").withColumn("tokens", _tokens(F.col("text")))
 
     def piece(block: Column) -> Column:
         begin = F.greatest(F.col("start"), block * block_words)
         end = F.least(F.col("start") + F.col("words"), (block + 1) * block_words)
-        own = F.slice("all_words", (begin - F.col("start") + 1).cast("int"), (end - begin).cast("int"))
-        return F.struct(block.alias("block"), begin.alias("begin"), F.array_join(own, " ").alias("text"))
+        own = F.slice("tokens", (begin - F.col("start") + 1).cast("int"), (end - begin).cast("int"))
+        return F.struct(block.alias("block"), begin.alias("begin"), (end - begin).alias("words"), F.array_join(own, "").alias("text"))
 
     blocks = (
         laid.select("source_no", "source", "id", F.inline(F.transform(_blocks_met(block_words), piece)))
         .groupBy("source_no", "block")
         # A block has a piece for each of its words at most.
-        .agg(F.first("source").alias("source"), F.sort_array(F.collect_list(F.struct("begin", "id", "text"))).alias("pieces"))
+        .agg(F.first("source").alias("source"), F.sort_array(F.collect_list(F.struct("begin", "id", "words", "text"))).alias("pieces"))
     )
     slots = draw_slots(sources, block_words).join(blocks, ["source_no", "block"])
     end = F.col("block") * block_words + F.col("slot_words")
-    used = slots.withColumn("used", F.filter("pieces", lambda piece: piece["begin"] < end))
-    cut = F.call_function("substring_index", F.array_join("used.text", " "), F.lit(" "), F.col("slot_words").cast("int"))
+
+    def part(piece: Column) -> Column:
+        left = end - piece["begin"]
+        cut = F.array_join(F.slice(_tokens(piece["text"]), F.lit(1), left.cast("int")), "")
+        return F.when(piece["words"] <= left, piece["text"]).otherwise(cut)
+
+    used = slots.withColumn("used", F.filter("pieces", lambda piece: piece["begin"] < end)).withColumn("parts", F.transform("used", part))
     return used.select(
-        "shard", "slot", "source", F.col("slot_words").alias("n_words"), F.col("used.id").alias("doc_ids"), cut.alias("text")
+        "shard", "slot", "source", F.col("slot_words").alias("n_words"), F.col("used.id").alias("doc_ids"),
+        F.transform("parts", F.length).alias("doc_chars"), F.array_join("parts", "\n").alias("text"),
     )
 
 
