@@ -4,6 +4,7 @@ import hashlib
 
 import pytest
 
+import corpus_pipeline
 from tripkit.llm import chat_tree, decontamination, licenses, mixing, quality, toxicity, url_trust, web_archive
 
 BENCH = "item_id long, text string"
@@ -159,10 +160,20 @@ def test_quality_of_documents(spark, sf001):
     assert sum((r.score >= 0.5) == r.quality for r in found) / len(found) > 0.95
 
 
-def test_classifiers_need_labels_of_both_kinds(spark):
+def test_classifiers_without_labels_of_both_kinds(spark):
     docs = documents(spark, [(1, "a", None), (2, None, "b")])
-    labels = spark.createDataFrame([(1, 1, 0), (2, None, None)], "doc_id long, quality int, toxic int")
-    with pytest.raises(ValueError, match="both kinds"):
-        quality.score_quality(docs, labels)
-    with pytest.raises(ValueError, match="both kinds"):
-        toxicity.score_toxicity(docs, labels, toxicity.F.lit(True))
+    labels = spark.createDataFrame([(1, 1, 1), (2, None, None)], "doc_id long, quality int, toxic int")
+    always = toxicity.F.lit(True)
+    for rows in (docs, docs.limit(0)):
+        ids = sorted(r.doc_id for r in rows.collect())
+        assert sorted(map(tuple, quality.score_quality(rows, labels).collect())) == [(i, 0.5, 0.5, 0.5) for i in ids]
+        assert sorted(map(tuple, toxicity.score_toxicity(rows, labels, always).collect())) == [(i, 0.0, 0) for i in ids]
+        assert sorted(r.doc_id for r in quality.drop_low_quality(rows, labels).collect()) == ids
+    both = spark.createDataFrame([(1, 1, 1), (2, 0, 0)], labels.schema)
+    assert quality.score_quality(docs, both).count() == toxicity.score_toxicity(docs, both, always).count() == 2
+
+
+def test_pipeline_of_an_empty_table(spark, sf001, scratch):
+    for name in ("documents", "labels", "benchmark"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0

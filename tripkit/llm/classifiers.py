@@ -50,3 +50,18 @@ def fit_calibration(scored: DataFrame, score_col: str, label_col: str) -> Isoton
 def hash_share(key: Column, salt: str) -> Column:
     """A number from 0 to 1 that only depends on ``key``."""
     return F.pmod(F.xxhash64(F.lit(salt), key), F.lit(1_000_000)) / 1_000_000
+
+
+def labelled_parts(labelled: DataFrame, id_col: str, label_col: str, salt: str) -> tuple[Column, Column] | None:
+    """Conditions for the rows to learn from and those to calibrate on, or None without labels of both kinds.
+
+    Three tenths are kept aside for calibration.  Where either part would lack
+    a kind of label, both are all rows.
+    """
+    aside = hash_share(F.col(id_col), salt) < 0.3
+    kinds = [set(r.kinds) for r in labelled.groupBy(aside).agg(F.collect_set(label_col).alias("kinds")).collect()]
+    if len(set().union(*kinds)) < 2:
+        return None
+    if len(kinds) == 2 and all(len(k) > 1 for k in kinds):
+        return ~aside, aside
+    return F.lit(True), F.lit(True)

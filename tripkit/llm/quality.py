@@ -8,7 +8,8 @@ logistic regression weighs the calibrated views for the final score.
 
 Defined cases: a null text counts as empty, null metadata as a value of its
 own; documents without a label are scored too; repeated rows get equal scores.
-Without labels of both kinds ValueError is raised.
+Without labels of both kinds there is nothing to learn: each document gets the
+score ``UNKNOWN`` and is kept.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripkit.llm.classifiers import fit_calibration, hash_share, measure_texts, raw_score, with_vector
+from tripkit.llm.classifiers import fit_calibration, labelled_parts, measure_texts, raw_score, with_vector
 from tripkit.llm.tables import read_corpus_table
 from tripkit.sources.workspace import saved
 
@@ -30,6 +31,8 @@ SURE = 0.97
 TREES, DEPTH = 20, 6
 BUCKETS = 16
 REJECT_BELOW = 0.5
+#: The score of all documents where no labels tell good from bad.
+UNKNOWN = 0.5
 
 TEXT_FEATURES = (
     "capitals", "digits", "signs", "spaces", "lines", "word_length", "distinct_words", "distinct_lines", "short_words", "packed_size", "words"
@@ -73,11 +76,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
         F.col(id_col).alias("of"), F.col(label_col).cast("double").alias("label")
     ).dropDuplicates(["of"])
     views = saved(measured.join(known, F.col(id_col) == F.col("of"), "left").drop("of"), "quality-views")
-    if views.agg(F.count_distinct("label")).first()[0] < 2:
-        raise ValueError("labelled documents of both kinds are needed")
-    aside = hash_share(F.col(id_col), "aside") < 0.3
-    checks = views.where(F.col("label").isNotNull() & aside)
-    learned = views.where(F.col("label").isNotNull() & ~aside)
+    labelled = views.where(F.col("label").isNotNull())
+    parts = labelled_parts(labelled, id_col, "label", "aside")
+    if parts is None:
+        return views.select(id_col, *[F.lit(UNKNOWN).alias(c) for c in ("text_score", "meta_score", "score")])
+    learned, checks = map(labelled.where, parts)
     pool = views.where(F.col("label").isNull())
     given = {"text": learned, "meta": learned}
     for turn in range(ROUNDS + 1):

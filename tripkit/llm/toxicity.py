@@ -8,7 +8,8 @@ the trees have not seen turns their scores into probabilities.
 
 Defined cases: a null or empty text has all features 0 and is scored like any
 other; rows without a label are scored but not learned from; repeated rows get
-equal scores.  A table without both labels to learn from raises ValueError.
+equal scores.  Without labels of both kinds there is nothing to learn: each
+row gets the score 0.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripkit.llm.classifiers import fit_calibration, hash_share, measure_texts, raw_score, with_vector
+from tripkit.llm.classifiers import fit_calibration, hash_share, labelled_parts, measure_texts, raw_score, with_vector
 from tripkit.llm.tables import read_corpus_table
 from tripkit.sources.workspace import saved
 
@@ -97,14 +98,15 @@ def score_toxicity(
     count = usable.count()
     usable = usable.where(hash_share(F.col(id_col), "sample") < MAX_LABELLED / max(count, 1))
     texts = saved(docs.select(id_col, text_col).join(usable, id_col), "toxicity-labelled")
-    if texts.agg(F.count_distinct("label")).first()[0] < 2:
-        raise ValueError("labelled texts of both kinds are needed")
-    is_check = hash_share(F.col(id_col), "calibration") < 0.3
-    lexicon = frozenset(w.encode() for w in [*INSULTS, *learn_lexicon(texts.where(~is_check), text_col, "label")])
+    parts = labelled_parts(texts, id_col, "label", "calibration")
+    if parts is None:
+        return docs.select(id_col, F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
+    is_learned, is_check = parts
+    lexicon = frozenset(w.encode() for w in [*INSULTS, *learn_lexicon(texts.where(is_learned), text_col, "label")])
     measure = text_measure(lexicon)
     known = with_vector(measure_texts(texts, text_col, FEATURES, measure), FEATURES, "features")
     known = saved(known.select(id_col, "label", "features").repartition(8), "toxicity-features")
-    trees = GBTClassifier(labelCol="label", maxIter=TREES, maxDepth=DEPTH, stepSize=0.2, seed=1).fit(known.where(~is_check))
+    trees = GBTClassifier(labelCol="label", maxIter=TREES, maxDepth=DEPTH, stepSize=0.2, seed=1).fit(known.where(is_learned))
     calibration = fit_calibration(raw_score(trees, known.where(is_check), "raw"), "raw", "label")
     features = with_vector(measure_texts(docs.select(id_col, text_col), text_col, FEATURES, measure), FEATURES, "features")
     scored = calibration.transform(raw_score(trees, features, "raw"))
