@@ -144,6 +144,53 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
     }
 
 
+GPL = """/*
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version {} of the License, or
+ * (at your option) any later version.
+ */"""
+MIT = """MIT License
+
+Copyright (c) 2020 Someone
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software"""
+BSD = """# Copyright (c) 2020, Someone. All rights reserved.
+#
+# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:
+# 1. Redistributions of source code must retain the above copyright notice,
+#    this list of conditions and the following disclaimer.
+# 2. Redistributions in binary form must reproduce the above copyright notice,
+#    this list of conditions and the following disclaimer in the documentation
+#    and/or other materials provided with the distribution.
+"""
+BSD_3 = """# 3. Neither the name of the copyright holder nor the names of its
+#    contributors may be used to endorse or promote products derived from
+#    this software without specific prior written permission.
+"""
+BSD_END = '''# THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+# AND ANY EXPRESS OR IMPLIED WARRANTIES'''
+
+
+def test_wrapped_notices_are_found(spark):
+    # Made-up files with the usual headers.
+    expected = [
+        ("GPL-3.0", GPL.format(3)), ("GPL-2.0", GPL.format(2)), ("LGPL-3.0", GPL.format(3).replace("General", "Lesser General")),
+        ("MIT", MIT), ("BSD-2-Clause", BSD + BSD_END), ("BSD-3-Clause", BSD + BSD_3 + BSD_END), ("MIT", "The MIT License (MIT)"),
+        ("MIT", "// SPDX-License-Identifier: MIT"), ("GPL-2.0 OR MIT", "/* SPDX-License-Identifier: GPL-2.0-or-later OR MIT */"),
+        ("CC-BY-4.0", "Released under CC BY 4.0"), (None, "Unlike the MIT License, this is mit der Zeit only prose."),
+    ]
+    code = "\nint x = 1;\nreturn some other words of a file;\n"
+    rows = [(i, f"{i}/x", code * 3 + text + code * 3) for i, (_, text) in enumerate(expected)] + [(i, f"{i}/x", code) for i in range(100, 400)]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "id long, path string, text string")).where("id < 100").orderBy("id")
+    assert [r.license for r in found.collect()] == [name for name, _ in expected]
+
+
 def test_toxicity_of_held_out_texts(spark, sf001):
     found = toxicity.toxic_documents(spark, sf001).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id", "left")
     rows = found.collect()

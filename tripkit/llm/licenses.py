@@ -1,9 +1,11 @@
 """Licence scan: what licence each file is under, by its own notice or its folder's.
 
-Lines that speak of licences or rights are compared with each
-template as sparse TF-IDF vectors; the best cosine names the licence of a
-file.  A file without a notice inherits from the nearest folder above it that
-has a licence file.
+A text is read as one run of words, so comment signs and line breaks within a
+notice do not matter.  Windows as long as each template slide over the whole
+text and are compared with it as sparse TF-IDF vectors; the best cosine names
+the licence.  An SPDX tag goes before all else, and a line that is only a
+licence's title counts where no other notice is found.  A file without a
+notice inherits from the nearest folder above it that has a licence file.
 
 Defined cases: a null text has no notice; a null path has no folder and
 inherits nothing; where a folder has several licence files the best match
@@ -17,6 +19,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,17 +45,60 @@ TEMPLATES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal."),
     ("Proprietary", "Copyright. All rights reserved."),
+    ("Proprietary", "All rights reserved."),
+    *[(f"CC-{kind}-4.0", f"Released under CC {kind} 4.0.") for kind in ("BY", "BY-SA", "BY-NC")],
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions 1.1. \"Contributor\" means each individual or legal entity that creates, contributes to the creation of, or owns Covered Software."),
+    *[
+        (f"{short}-{version}.0", f"This program is free software; you can redistribute it and/or modify it under the terms of the GNU {kind} Public License as published by the Free Software Foundation; either version {version} of the License, or (at your option) any later version.")
+        for short, kind, version in (("GPL", "General", 2), ("GPL", "General", 3), ("LGPL", "Lesser General", 3), ("AGPL", "Affero General", 3))
+    ],
+    *[
+        (f"{short}-{version}.0", f"GNU {kind} PUBLIC LICENSE Version {version}, {date} Free Software Foundation, Inc. Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed.")
+        for short, kind, version, date in (
+            ("GPL", "GENERAL", 2, "June 1991 Copyright (C) 1989, 1991"), ("GPL", "GENERAL", 3, "29 June 2007 Copyright (C) 2007"),
+            ("LGPL", "LESSER GENERAL", 3, "29 June 2007 Copyright (C) 2007"), ("AGPL", "AFFERO GENERAL", 3, "19 November 2007 Copyright (C) 2007"),
+        )
+    ],
+    *[
+        (name, f"Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. {more}")
+        for name, more in (
+            ("BSD-2-Clause", "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES"),
+            ("BSD-3-Clause", "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
+        )
+    ],
+)
+#: Lines that are a licence's title and nothing else.
+TITLES = (
+    ("MIT", r"(?:the )?mit license(?: \(mit\))?"),
+    ("ISC", r"(?:the )?isc license"),
+    ("Apache-2.0", r"apache license,? (?:version )?2\.0"),
+    ("BSD-2-Clause", r"bsd 2-clause license"),
+    ("BSD-3-Clause", r"bsd 3-clause license"),
 )
-#: A line without any of these words is no notice; each template has one.
-MARKERS = frozenset("license licensed licence licenced copyright rights granted permitted terms domain".split())
 MIN_COSINE = 0.7
+#: Of templates that match nearly as well as the best, one about twice as long says more.
+NEARLY = 0.05
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|notice)([._-].*)?$"
 
 _WORD = re.compile(r"[a-z]+|\d+(?:\.\d+)*")
+_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+_ID = r"\(*[A-Za-z0-9][\w.+-]*\)*"
+_SPDX = re.compile(rf"SPDX-License-Identifier:[\s#/*;-]*({_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_ID})*)")
+_SPDX_RANGE = re.compile(r"(?:-only|-or-later|\+)(?![\w.+-])")
+_TITLE = re.compile(r"(?im)^[^\w\n]*(?:" + "|".join(f"({title})" for _, title in TITLES) + r")[^\w\n]*$")
 
 
 def words_in(text: str) -> list[str]:
-    return _WORD.findall(text.lower())
+    return _WORD.findall(text.translate(_LOWER))
+
+
+def lines_around(text: str, start: int, stop: int) -> str:
+    """The whole lines that ``text[start:stop]`` is in."""
+    end = text.find("\n", stop)
+    return text[text.rfind("\n", 0, start) + 1 : end if end >= 0 else len(text)].rstrip("\r")
 
 
 VOCABULARY = frozenset(w for _, notice in TEMPLATES for w in words_in(notice))
@@ -74,12 +120,20 @@ def document_frequencies(files: DataFrame, text_col: str) -> tuple[int, dict[str
 
 
 class NoticeMatcher:
-    """Finds the template that is most like a line of text."""
+    """Finds the template that is most like a part of a text."""
 
     def __init__(self, texts: int, frequencies: dict[str, int]):
         self.weights = {w: math.log((1 + texts) / (1 + frequencies.get(w, 0))) + 0.1 for w in VOCABULARY}
         self.other = math.log(1 + texts) / 2 + 0.1  # for words that no template has
-        self.templates = [(name, self.vector(words_in(notice))) for name, notice in TEMPLATES]
+        self.numbers = {w: i for i, w in enumerate(self.weights, 1)}
+        by_number = np.array([self.other, *self.weights.values()])
+        self.squares = by_number**2
+        self.templates = []
+        for name, notice in TEMPLATES:
+            words = words_in(notice)
+            vector = self.vector(words)
+            shares = by_number * [0.0, *[vector.get(w, 0.0) for w in self.weights]]
+            self.templates.append((name, len(words), vector, shares))
 
     def vector(self, words: list[str]) -> dict[str, float]:
         raw = {w: n * self.weights.get(w, self.other) for w, n in Counter(words).items()}
@@ -87,18 +141,45 @@ class NoticeMatcher:
         return {w: x / length for w, x in raw.items()}
 
     def best(self, text: str) -> tuple[str | None, float, str | None]:
-        """(licence, cosine, line) of the best match in the whole text."""
-        found: tuple[str | None, float, str | None] = (None, 0.0, None)
-        for line in text.splitlines():
-            words = words_in(line)
-            if MARKERS.isdisjoint(words):
-                continue
-            vector = self.vector(words)
-            for name, template in self.templates:
+        """(licence, cosine, lines) of the best match in the whole text; the cosine is 0 without one."""
+        if tag := _SPDX.search(text):
+            return _SPDX_RANGE.sub("", tag[1]), 1.0, lines_around(text, *tag.span())
+        found = self.matches(words_in(text))
+        # Rights are also reserved in texts that a licence then opens.
+        found = [f for f in found if f[0] != "Proprietary"] or found
+        if found:
+            top = max(f[1] for f in found)
+            name, cosine, start, length = max((f for f in found if f[1] >= top - NEARLY), key=lambda f: (f[3].bit_length(), f[1]))
+            spans = [m.span() for m in _WORD.finditer(text.translate(_LOWER))][start : start + length]
+            return name, cosine, lines_around(text, spans[0][0], spans[-1][1])
+        if title := _TITLE.search(text):
+            return TITLES[title.lastindex - 1][0], 1.0, title[0].strip("\r\n")
+        return None, 0.0, None
+
+    def matches(self, words: list[str]) -> list[tuple[str, float, int, int]]:
+        """(licence, cosine, first word, words) of the best window of each template that has one."""
+        if not words:
+            return []
+        numbers = np.fromiter((self.numbers.get(w, 0) for w in words), np.int32, len(words))
+        squares = np.concatenate([[0.0], np.cumsum(self.squares[numbers])])
+        found = []
+        for name, length, template, shares in self.templates:
+            length = min(length, len(words))
+            products = np.concatenate([[0.0], np.cumsum(shares[numbers])])
+            # A window's vector is at least as long as if all its words differed.
+            most = (products[length:] - products[:-length]) / np.sqrt(squares[length:] - squares[:-length])
+            likely = np.flatnonzero(most >= MIN_COSINE)
+            top, at = 0.0, 0
+            for i in likely[np.argsort(-most[likely], kind="stable")].tolist():
+                if most[i] <= top:
+                    break
+                vector = self.vector(words[i : i + length])
                 cosine = sum(x * vector.get(w, 0.0) for w, x in template.items())
-                if cosine > found[1]:
-                    found = (name, cosine, line)
-        return found if found[1] >= MIN_COSINE else (None, found[1], None)
+                if cosine > top:
+                    top, at = cosine, i
+            if top >= MIN_COSINE:
+                found.append((name, min(top, 1.0), at, length))
+        return found
 
 
 def folders_above(path: Column) -> Column:
