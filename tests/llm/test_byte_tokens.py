@@ -67,3 +67,10 @@ def test_edited_texts(spark):
     encode = byte_tokens.encode_texts
     edited = byte_tokens.encode_edits(encode(table.withColumn("old", table.before), "old"), "before", "tokens")
     assert sorted(edited.collect()) == sorted(encode(table.drop("before")).collect())
+
+
+def test_tokens_decode_to_the_bytes(spark):
+    rows = [(i, t, "own column") for i, t in enumerate([None, "", *made_texts(50)])]
+    encoded = byte_tokens.encode_texts(spark.createDataFrame(rows, "id long, text string, decoded string"))
+    found = {r.id: bytes(r.decoded) for r in byte_tokens.decode_tokens(encoded).collect()}
+    assert found == {i: (t or "").encode() for i, t, _ in rows}

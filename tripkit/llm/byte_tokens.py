@@ -40,13 +40,13 @@ PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}
 _SURE_START = regex.compile(r"(?<=\S)\s")
 #: White space with the word after it; each begins at a sure start.
 _RUNS = re.compile(r"\s*[^\s]+|\s+")
-#: Encoded runs that a task remembers before it starts over.
-REMEMBERED = 600_000
+#: Encoded runs that an encoder remembers before it starts over.
+REMEMBERED = 500_000
 #: Bytes in a short piece, and how many of these are encoded side by side.
 SHORT, SIDE_BY_SIDE = 24, 20_000
 
-#: Texts whose unknown pieces are gathered before they are encoded.
-TEXTS_AT_ONCE = 2_000
+#: Texts that are encoded together.
+TEXTS_AT_ONCE = 1_000
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -297,34 +297,40 @@ def _lists(packed: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def _replaced(rows: DataFrame, used: list[str], made: T.StructField, make: Callable[..., pa.Array], ranks_path: str | None) -> DataFrame:
-    """``rows`` with the columns ``used`` replaced by the one that ``make`` gives."""
-    path = ranks_path or default_ranks()
-    kept = [f for f in rows.schema.fields if f.name not in (*used, made.name)]
+def _replaced(rows: DataFrame, used: list[str], made: dict[str, T.DataType], make: Callable, ranks_path: str | None) -> DataFrame:
+    """``rows`` with the columns ``used`` replaced by those that ``make(encoder, *used)`` gives.
+
+    The encoder is built once for each Python worker and keeps what it has
+    learned from one task to the next.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast({"ranks": read_ranks(ranks_path or default_ranks())})
+    kept = [f for f in rows.schema.fields if f.name not in (*used, *made)]
+    names = [*[f.name for f in kept], *made]
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = read_ranks(path)
-        do = make(ranks)
-        for batch in batches:
-            columns = [batch.column(f.name) for f in kept] + [do(*[batch.column(c) for c in used])]
-            yield pa.RecordBatch.from_arrays(columns, [*[f.name for f in kept], made.name])
+        held = shared.value
+        if "encoder" not in held:
+            held["encoder"] = Encoder(held["ranks"])
+        for whole in batches:
+            for i in range(0, whole.num_rows, TEXTS_AT_ONCE):
+                batch = whole.slice(i, TEXTS_AT_ONCE)
+                columns = make(held["encoder"], *[batch.column(len(kept) + n) for n in range(len(used))])
+                yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *columns], names)
 
-    return rows.select(*[f.name for f in kept], *used).mapInArrow(convert, T.StructType([*kept, made]))
+    inputs = [F.col(f"`{f.name}`") for f in kept] + [F.col(f"`{c}`") for c in used]
+    return rows.select(*inputs).mapInArrow(convert, T.StructType([*kept, *[T.StructField(*x) for x in made.items()]]))
 
 
-def encode_texts(rows: DataFrame, text_col: str = "text", tokens_col: str = "tokens", ranks_path: str | None = None) -> DataFrame:
-    """``rows`` with each whole text replaced by its token ids."""
+IDS = T.ArrayType(T.IntegerType())
 
-    def make(ranks: dict[bytes, int]):
-        encoder = Encoder(ranks)
 
-        def encoded(texts: pa.Array) -> pa.Array:
-            steps = range(0, len(texts), TEXTS_AT_ONCE)
-            return _lists([x for i in steps for x in encoder.encode_all([t or "" for t in texts[i : i + TEXTS_AT_ONCE].to_pylist()])])
+def encode_texts(rows: DataFrame, text_col: str = "text", tokens_col: str = "tokens", ranks_path: str | None = None) -> DataFrame:
+    """``rows`` with each whole text replaced by its token ids."""
 
-        return encoded
+    def encoded(encoder: Encoder, texts: pa.Array) -> list[pa.Array]:
+        return [_lists(encoder.encode_all([t or "" for t in texts.to_pylist()]))]
 
-    return _replaced(rows, [text_col], T.StructField(tokens_col, T.ArrayType(T.IntegerType())), make, ranks_path)
+    return _replaced(rows, [text_col], {tokens_col: IDS}, encoded, ranks_path)
 
 
 def encode_edits(
@@ -332,36 +338,40 @@ def encode_edits(
 ) -> DataFrame:
     """``rows`` with the tokens of ``text_col`` in ``tokens_col``, which has had those of the text in ``before_col``."""
 
-    def make(ranks: dict[bytes, int]):
-        encoder = Encoder(ranks)
+    def edited(encoder: Encoder, before: pa.Array, ids: pa.Array, after: pa.Array) -> list[pa.Array]:
+        packed = [np.array(x or [], "<i4").tobytes() for x in ids.to_pylist()]
+        texts = zip(before.to_pylist(), packed, after.to_pylist(), strict=True)
+        return [_lists([encode_edited(encoder, a or "", x, b or "") for a, x, b in texts])]
 
-        def edited(before: pa.Array, ids: pa.Array, after: pa.Array) -> pa.Array:
-            packed = [np.array(x or [], "<i4").tobytes() for x in ids.to_pylist()]
-            texts = zip(before.to_pylist(), packed, after.to_pylist(), strict=True)
-            return _lists([encode_edited(encoder, a or "", x, b or "") for a, x, b in texts])
+    return _replaced(rows, [before_col, tokens_col, text_col], {tokens_col: IDS}, edited, ranks_path)
 
-        return edited
 
-    made = T.StructField(tokens_col, T.ArrayType(T.IntegerType()))
-    return _replaced(rows, [before_col, tokens_col, text_col], made, make, ranks_path)
+def decoded(encoder: Encoder, ids: pa.Array) -> pa.Array:
+    """The bytes that each list of token ids stands for."""
+    ends = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()]).tolist()
+    tokens = list(map(encoder.tokens.__getitem__, ids.flatten().to_numpy().tolist()))
+    return pa.array([b"".join(tokens[a:b]) for a, b in pairwise(ends)], pa.binary())
 
 
 def decode_tokens(rows: DataFrame, tokens_col: str = "tokens", bytes_col: str = "decoded", ranks_path: str | None = None) -> DataFrame:
-    """``rows`` with the bytes that their tokens stand for."""
+    """``rows`` with their tokens replaced by the bytes that these stand for."""
+    return _replaced(rows, [tokens_col], {bytes_col: T.BinaryType()}, lambda encoder, ids: [decoded(encoder, ids)], ranks_path)
+
+
+def encode_and_decode(rows: DataFrame, text_col: str = "text", ranks_path: str | None = None) -> DataFrame:
+    """``rows`` with each text replaced by its ``tokens`` and by the bytes that these give back in ``decoded``."""
 
-    def make(ranks: dict[bytes, int]):
-        tokens = {rank: token for token, rank in ranks.items()}
-        return lambda ids: pa.array([b"".join(map(tokens.__getitem__, x or [])) for x in ids.to_pylist()], pa.binary())
+    def both(encoder: Encoder, texts: pa.Array) -> list[pa.Array]:
+        ids = _lists(encoder.encode_all([t or "" for t in texts.to_pylist()]))
+        return [ids, decoded(encoder, ids)]
 
-    copied = rows.withColumn("_ids", F.col(tokens_col))
-    return _replaced(copied, ["_ids"], T.StructField(bytes_col, T.BinaryType()), make, ranks_path)
+    return _replaced(rows, [text_col], {"tokens": IDS, "decoded": T.BinaryType()}, both, ranks_path)
 
 
 def tokenised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and digest of each document's tokens, and the digest of the bytes that these decode to."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = decode_tokens(encode_texts(docs))
-    return decoded.select(
+    return encode_and_decode(docs).select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
