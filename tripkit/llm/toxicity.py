@@ -75,13 +75,13 @@ def text_measure(lexicon: frozenset[bytes]):
 
 
 def learn_lexicon(labelled: DataFrame, text_col: str, label_col: str) -> list[str]:
-    """Words that are mostly found in toxic texts: at most one in ``LEARNED_TEXTS`` of ``labelled``'s rows."""
+    """Words that are mostly found in toxic texts; only ``MAX_LABELLED`` bounds their number."""
     words = F.array_distinct(F.split(F.lower(text_col), r"[^\p{L}]+"))
     counts = labelled.select(F.explode(words).alias("word"), label_col).groupBy("word").agg(
         F.count("*").alias("texts"), F.avg(label_col).alias("share")
     )
     found = counts.where((F.col("texts") >= LEARNED_TEXTS) & (F.col("share") >= LEARNED_PRECISION) & (F.length("word") > 2))
-    return [r.word for r in found.select("word").orderBy(F.desc("texts"), "word").limit(1000).collect()]
+    return sorted(r.word for r in found.select("word").collect())
 
 
 def score_toxicity(
@@ -97,7 +97,8 @@ def score_toxicity(
     ).dropDuplicates([id_col])
     count = usable.count()
     usable = usable.where(hash_share(F.col(id_col), "sample") < MAX_LABELLED / max(count, 1))
-    texts = saved(docs.select(id_col, text_col).join(usable, id_col), "toxicity-labelled")
+    # The ids and labels of about ``MAX_LABELLED`` rows go to the texts, so no text is shuffled.
+    texts = saved(docs.select(id_col, text_col).join(F.broadcast(usable), id_col), "toxicity-labelled")
     parts = labelled_parts(texts, id_col, "label", "calibration")
     if parts is None:
         return docs.select(id_col, F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
