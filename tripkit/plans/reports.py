@@ -10,9 +10,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripkit.operators import cleaning, correlation, dedupe, demand, profiling, quantiles, rides, zones
+from tripkit.operators import (
+    cleaning,
+    correlation,
+    dedupe,
+    demand,
+    forecast,
+    history,
+    hubs,
+    profiling,
+    quantiles,
+    rides,
+    zones,
+)
 from tripkit.operators.sampling import label_split, sample_rows
 from tripkit.sources.tables import read_table, read_trips, read_zones
+from tripkit.sources.workspace import new_work_dir
 
 
 def valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,8 +252,45 @@ def _finished_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_speed_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rides.traffic_speed(_finished_rides(spark, data_dir))
+    """Speed per pickup zone and hour; trips without a usable drop-off time are written aside with the reason."""
+    return run_traffic_speed(read_trips(spark, data_dir), read_table(spark, data_dir, "trip_ends"), new_work_dir(spark, "traffic"))
+
+
+def run_traffic_speed(trips: DataFrame, ends: DataFrame, out_dir: str) -> DataFrame:
+    """Judge all rides once, into ``out_dir`` with a folder for each reason to set them aside; report on the rest."""
+    judged = rides.judged_rides(trips, ends).where("pickup_zone_id is not null")
+    judged.write.partitionBy("set_aside").parquet(out_dir)
+    stored = trips.sparkSession.read.schema(judged.schema).parquet(out_dir)
+    return rides.traffic_speed(stored.where("set_aside is null"))
 
 
 def trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return rides.trips_in_progress(_finished_rides(spark, data_dir))
+
+
+def congestion_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each zone was congested: its unbroken runs of slow hours."""
+    return rides.congestion_spells(_finished_rides(spark, data_dir))
+
+
+def speed_known_at_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest traffic speed seen in each trip's pickup zone before it began."""
+    return rides.speed_known_at_pickup(read_trips(spark, data_dir), read_table(spark, data_dir, "trip_ends"))
+
+
+# History, network and outlook ----------------------------------------------------
+
+
+def daily_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late and corrected records changed each day's figures after it had closed."""
+    return history.daily_restatement(read_trips(spark, data_dir))
+
+
+def zone_hub_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones by how much of the city's traffic flows through them."""
+    return hubs.hub_scores(valid_trips(spark, data_dir))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup zone and hour: the last week as a test, the next one as a forecast."""
+    return forecast.forecast_demand(valid_trips(spark, data_dir))
