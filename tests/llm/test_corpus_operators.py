@@ -116,6 +116,15 @@ def test_distrust_reaches_hosts_that_link_to_blocked_ones(spark):
     }
 
 
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    # Made-up hosts, each of which links to the next one; the last one is blocked.
+    rows = [(i, f"http://h{i}.net{i}/", f'<a href="//h{i + 1}.net{i + 1}/">') for i in range(20)] + [(20, "http://h20.net20/", None)]
+    pages = spark.createDataFrame([*rows, (21, "http://apart.tld/", ""), rows[0]], "page_id long, url string, html string")
+    found = url_trust.judge_urls(pages, rules=(("h20.net20", "/", "block"),)).collect()
+    assert len(found) == 23 and {r.page_id for r in found if r.verdict == "block"} == set(range(21))
+    assert url_trust.judge_urls(pages.limit(0)).collect() == []
+
+
 def test_chat_tree_shares_turns_and_reads_back(spark):
     odd = "\\h ### user: </turn>\n \\\\ <|endoftext|> é"
     chats = {1: [("user", "hi"), ("assistant", odd)], 2: [("user", "hi"), ("assistant", "yes"), ("a: b", None)], 3: [(None, "")]}

@@ -32,7 +32,9 @@ RULES = (
     ("com", "/fr/", "allow"),
     ("com", "/de/", "block"),
 )
-DAMPING, STEPS = 0.85, 12
+DAMPING = 0.85
+#: Scores are settled when a step adds a smaller share to their total, and reaches no new host.
+SETTLED = 1e-3
 #: A host is blocked when its distrust exceeds its trust so many times.
 BLOCK_RATIO = 1.0
 
@@ -98,8 +100,8 @@ def host_edges(pages: DataFrame) -> DataFrame:
     )
 
 
-def spread_scores(edges: DataFrame, seeds: DataFrame, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
-    """(kind, host, score) after ``steps`` steps from ``seeds`` (kind, host, weight).
+def spread_scores(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING) -> DataFrame:
+    """(kind, host, score), spread from ``seeds`` (kind, host, weight) until it has settled.
 
     ``kind`` is trust, which follows the edges, or distrust, which goes against them.
     A seed weighs as much in either kind, so that the two scores of a host compare.
@@ -117,14 +119,15 @@ def spread_scores(edges: DataFrame, seeds: DataFrame, steps: int = STEPS, dampin
         seeds.select("kind", "host", ((1 - damping) * F.col("weight") / F.sum("weight").over(Window.partitionBy())).alias("score")),
         "host-seeds",
     )
-    scores = start
-    for _ in range(steps):
+    scores, before, now = start, None, (0, 0.0)
+    while before is None or now[0] > before[0] or now[1] - before[1] > SETTLED * now[1]:
         passed = scores.join(flows, ["kind", "host"]).select(
             "kind", F.col("next").alias("host"), (damping * F.col("score") * F.col("share")).alias("score")
         )
         scores = saved(
             start.unionByName(passed).groupBy("kind", "host").agg(F.sum("score").alias("score")), "host-scores"
         )
+        before, now = now, scores.agg(F.count("*"), F.coalesce(F.sum("score"), F.lit(0.0))).first()
     return scores
 
 
