@@ -64,12 +64,21 @@ def test_csv_read_with_inference(spark, odd, scratch):
     from tripkit.sources import csv_export
     from tripkit.sources.tables import read_trips
 
-    path = os.path.join(scratch, "csv")
-    trips = read_trips(spark, odd)
-    csv_export.write_trips_csv(trips, path)
-    inferred = csv_export.read_trips_csv(spark, path, infer=True)
-    assert inferred.count() == trips.count()
-    assert dict(inferred.dtypes)["trip_id"] == "bigint"
+    # A made-up pickup in an hour that New York's clocks skip.
+    skipped = (1, datetime(2026, 3, 8, 2, 30), 1, 2, 1, 3.0, 9.0, 0.0, datetime(2026, 3, 8, 3))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    text = lambda df: sorted(map(str, df.collect()))
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        one = spark.createDataFrame([skipped], TRIPS_SCHEMA)
+        for name, trips in (("odd", read_trips(spark, odd)), ("one", one)):
+            path = os.path.join(scratch, name)
+            csv_export.write_trips_csv(trips, path)
+            declared, inferred = (csv_export.read_trips_csv(spark, path, infer=i) for i in (False, True))
+            assert declared.dtypes == inferred.dtypes
+            assert text(declared) == text(inferred) == text(trips.drop("received_at"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
 
 
 def test_keyed_sampling_rejects_null_keys(spark):

@@ -163,3 +163,21 @@ def test_zone_hour_residuals_match_full_fit(spark, sf001, model_frame, full_fit)
     assert len(joined) == len(expect)
     assert (joined["count"] == joined["trips"]).all()
     assert np.allclose(joined["mean"], joined["mean_residual"], atol=1e-6)
+
+
+def test_tuning_chooses_the_least_error(spark, sf001):
+    found = modeling.fare_model_tuning(spark, sf001).collect()
+    assert sorted(r.reg_param for r in found) == [0.0, 0.01, 0.1, 1.0]
+    assert [r.cv_rmse for r in found if r.chosen] == [min(r.cv_rmse for r in found)]
+
+
+def test_forest_scores_equal_those_of_its_predictions(spark, sf001):
+    from tripkit.operators import models
+
+    found = {r.model: r for r in modeling.forest_fare_scores(spark, sf001).collect()}
+    prep = models.prepare(reports.valid_trips(spark, sf001))
+    train, test = modeling.split_scaled(prep.scaled)
+    rows = models.fit_fare_forest(train).transform(test).select(models.LABEL, models.PREDICTION).collect()
+    rmse = (sum((a - b) ** 2 for a, b in rows) / len(rows)) ** 0.5
+    assert found["forest"].test_rows == found["linear"].test_rows == len(rows)
+    assert abs(found["forest"].rmse - rmse) < 0.01 * rmse

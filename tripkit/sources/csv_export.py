@@ -10,7 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import (
+    DateType,
+    DoubleType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from tripkit.sources.schemas import TRIP_COLUMNS, TRIP_FIELDS
 
@@ -64,6 +72,10 @@ def read_trips_csv(spark: SparkSession, path: str, infer: bool = False) -> DataF
         .option("mode", "PERMISSIVE")
     )
     if infer:
-        found = reader.option("inferSchema", True).csv(path)
+        # Inferred timestamps would be moments in the session's time zone, some of which do not exist; they stay text.
+        times = (TimestampType, TimestampNTZType, DateType)
+        inferred = reader.option("inferSchema", True).csv(path).schema
+        schema = StructType([StructField(f.name, StringType() if isinstance(f.dataType, times) else f.dataType) for f in inferred])
+        found = reader.option("inferSchema", False).schema(schema).option("enforceSchema", False).csv(path)
         return found.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in TRIP_FIELDS])
     return reader.schema(RAW_CSV_SCHEMA).option("enforceSchema", False).csv(path)
