@@ -33,8 +33,8 @@ RULES = (
     ("com", "/de/", "block"),
 )
 DAMPING = 0.85
-#: Scores are settled when a step adds a smaller share to their total, and reaches no new host.
-SETTLED = 1e-3
+#: Scores are settled when so many steps add a smaller share to their total, and reach no new host.
+STRIDE, SETTLED = 4, 2e-3
 #: A host is blocked when its distrust exceeds its trust so many times.
 BLOCK_RATIO = 1.0
 
@@ -121,12 +121,12 @@ def spread_scores(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING)
     )
     scores, before, now = start, None, (0, 0.0)
     while before is None or now[0] > before[0] or now[1] - before[1] > SETTLED * now[1]:
-        passed = scores.join(flows, ["kind", "host"]).select(
-            "kind", F.col("next").alias("host"), (damping * F.col("score") * F.col("share")).alias("score")
-        )
-        scores = saved(
-            start.unionByName(passed).groupBy("kind", "host").agg(F.sum("score").alias("score")), "host-scores"
-        )
+        for _ in range(STRIDE):
+            passed = scores.join(flows, ["kind", "host"]).select(
+                "kind", F.col("next").alias("host"), (damping * F.col("score") * F.col("share")).alias("score")
+            )
+            scores = start.unionByName(passed).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = saved(scores, "host-scores")
         before, now = now, scores.agg(F.count("*"), F.coalesce(F.sum("score"), F.lit(0.0))).first()
     return scores
 
