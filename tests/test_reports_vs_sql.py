@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same
-from tripkit.operators import cleaning, correlation, dedupe, demand, history, profiling, quantiles, rides, zones
+from tripkit.operators import cleaning, correlation, dedupe, demand, history, profiling, quantiles, release, rides, zones
 from tripkit.plans import consolidate, ingest, modeling, reports, upsert
 from tripkit.sources import trip_files
 
@@ -62,6 +62,8 @@ CASES = {
     "traffic_speed_report": (reports.traffic_speed_report, rides.TRAFFIC_SPEED_SQL),
     "trips_in_progress": (reports.trips_in_progress, rides.TRIPS_IN_PROGRESS_SQL),
     "consolidate_trip_sources": (consolidate.consolidate_trip_sources, consolidate.CONSOLIDATE_TRIP_SOURCES_SQL),
+    "vehicles_needed": (reports.vehicles_needed, rides.VEHICLES_NEEDED_SQL),
+    "open_trip_release": (reports.open_trip_release, release.OPEN_TRIP_RELEASE_SQL),
     "daily_restatement": (reports.daily_restatement, history.DAILY_RESTATEMENT_SQL),
     "congestion_spells": (reports.congestion_spells, rides.CONGESTION_SPELLS_SQL),
     "speed_known_at_pickup": (reports.speed_known_at_pickup, rides.SPEED_KNOWN_AT_PICKUP_SQL),
@@ -83,7 +85,7 @@ def test_matches_expected_sql(spark, sf001, name):
      "validation_counts", "null_profile", "correlation_matrix", "trips_with_zones",
      "parse_trip_lines", "quarantine_trips", "unknown_zone_trips", "measure_summary",
      "resend_rate_by_day", "zone_fare_per_mile", "traffic_speed_report", "trips_in_progress",
-     "reread_trips_csv", "consolidate_trip_sources", "daily_restatement", "congestion_spells", "speed_known_at_pickup"],
+     "reread_trips_csv", "vehicles_needed", "open_trip_release", "consolidate_trip_sources", "daily_restatement", "congestion_spells", "speed_known_at_pickup"],
 )
 def test_odd_tables(spark, odd, name):
     job, sql = CASES[name]

@@ -20,6 +20,7 @@ from tripkit.operators import (
     hubs,
     profiling,
     quantiles,
+    release,
     rides,
     zones,
 )
@@ -278,6 +279,16 @@ def speed_known_at_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rides.speed_known_at_pickup(read_trips(spark, data_dir), read_table(spark, data_dir, "trip_ends"))
 
 
+def vehicles_needed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicles that each zone must hold when a day starts to serve its pickups."""
+    return rides.vehicles_needed(_finished_rides(spark, data_dir))
+
+
+def open_trip_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip counts and fares for publication, each row for at least five trips."""
+    return release.open_trip_release(read_trips(spark, data_dir), _lookup(spark, data_dir))
+
+
 # History, network and outlook ----------------------------------------------------
 
 
