@@ -4,7 +4,7 @@ import pytest
 
 from compare import assert_same
 from tripkit.operators import cleaning, correlation, dedupe, demand, history, profiling, quantiles, release, rides, zones
-from tripkit.plans import consolidate, ingest, modeling, reports, upsert
+from tripkit.plans import consolidate, ingest, modeling, reports, runs, upsert
 from tripkit.sources import trip_files
 
 CASES = {
@@ -105,3 +105,15 @@ def test_independent_of_session_time_zone(spark, sf001, name):
         assert_same(job(spark, sf001), sf001, sql, ordered=name in ORDERED)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_exploration_writes_all_its_tables(spark, sf001, scratch):
+    ingest.run_ingest_trips(reports.read_trips(spark, sf001), f"{scratch}/store")
+    runs.run_explore(spark, f"{scratch}/store", f"{scratch}/out")
+    written = {name: spark.read.parquet(f"{scratch}/out/{name}") for name in ("hourly", "weekly", "correlation")}
+    assert_same(written["hourly"], sf001, demand.HOURLY_DEMAND_SQL)
+    assert_same(written["weekly"], sf001, demand.WEEKLY_DEMAND_SQL)
+    # The correlations are those of a tenth of the trips.
+    whole = {tuple(r)[:1]: tuple(r)[1:] for r in reports.correlation_matrix(spark, sf001).collect()}
+    sampled = {tuple(r)[:1]: tuple(r)[1:] for r in written["correlation"].collect()}
+    assert written["correlation"].columns == reports.correlation_matrix(spark, sf001).columns and sampled.keys() == whole.keys()
