@@ -3,6 +3,7 @@
 import hashlib
 
 import pytest
+from pyspark.sql import Observation
 
 import corpus_pipeline
 from tripkit.llm import chat_tree, decontamination, licenses, mixing, quality, toxicity, url_trust, web_archive
@@ -217,6 +218,8 @@ def test_quality_of_documents(spark, sf001):
 
 
 def test_classifiers_without_labels_of_both_kinds(spark):
+    seen = Observation("rows")  # must not keep models from reaching executors
+    spark.range(3).observe(seen, toxicity.F.count("*").alias("n")).collect()
     docs = documents(spark, [(1, "a", None), (2, None, "b")])
     labels = spark.createDataFrame([(1, 1, 1), (2, None, None)], "doc_id long, quality int, toxic int")
     always = toxicity.F.lit(True)

@@ -8,10 +8,12 @@ import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripkit.sources.workspace import new_work_dir
+
 
 def measure_texts(docs: DataFrame, text_col: str, names: tuple[str, ...], measure: Callable[[str], list[float]]) -> DataFrame:
     """``docs`` with its text replaced by the numbers that ``measure`` finds in the whole of it.
@@ -35,6 +37,17 @@ def with_vector(rows: DataFrame, names: tuple[str, ...], column: str) -> DataFra
     return VectorAssembler(inputCols=list(names), outputCol=column).transform(rows)
 
 
+def reread(model, spark: SparkSession):
+    """``model`` saved and read again, which leaves out its training summary.
+
+    The summary holds the session, and that cannot go to executors once the
+    session has observed the metrics of any query.
+    """
+    path = new_work_dir(spark, "classifier")
+    model.write().save(path)
+    return type(model).load(path)
+
+
 def raw_score(model, rows: DataFrame, column: str) -> DataFrame:
     """``rows`` with the model's probability of label 1 in ``column``."""
     scored = model.transform(rows).withColumn(column, vector_to_array("probability")[1])

@@ -21,7 +21,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripkit.llm.classifiers import fit_calibration, labelled_parts, measure_texts, raw_score, with_vector
+from tripkit.llm.classifiers import fit_calibration, labelled_parts, measure_texts, raw_score, reread, with_vector
 from tripkit.llm.tables import read_corpus_table
 from tripkit.sources.workspace import saved
 
@@ -113,6 +113,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
         return with_vector(rows, names, "odds")
 
     combined = LogisticRegression(featuresCol="odds", labelCol="label", regParam=0.001).fit(calibrated(checked).select("odds", "label"))
+    combined = reread(combined, docs.sparkSession)
     return raw_score(combined, calibrated(both(views)), "score").select(
         id_col, F.col("text_raw_calibrated").alias("text_score"), F.col("meta_raw_calibrated").alias("meta_score"), "score"
     )
@@ -126,7 +127,7 @@ def _measured(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def _fit(rows: DataFrame, view: str):
     forest = RandomForestClassifier(featuresCol=view, labelCol="label", numTrees=TREES, maxDepth=DEPTH, seed=1)
-    return forest.fit(rows.select(view, "label"))
+    return reread(forest.fit(rows.select(view, "label")), rows.sparkSession)
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
