@@ -2,7 +2,7 @@
 
 import pytest
 
-from compare import assert_same
+from compare import assert_same, spark_rows
 from tripkit.operators import cleaning, correlation, dedupe, demand, history, profiling, quantiles, release, rides, zones
 from tripkit.plans import consolidate, ingest, modeling, reports, runs, upsert
 from tripkit.sources import trip_files
@@ -113,7 +113,8 @@ def test_exploration_writes_all_its_tables(spark, sf001, scratch):
     written = {name: spark.read.parquet(f"{scratch}/out/{name}") for name in ("hourly", "weekly", "correlation")}
     assert_same(written["hourly"], sf001, demand.HOURLY_DEMAND_SQL)
     assert_same(written["weekly"], sf001, demand.WEEKLY_DEMAND_SQL)
-    # The correlations are those of a tenth of the trips.
-    whole = {tuple(r)[:1]: tuple(r)[1:] for r in reports.correlation_matrix(spark, sf001).collect()}
-    sampled = {tuple(r)[:1]: tuple(r)[1:] for r in written["correlation"].collect()}
-    assert written["correlation"].columns == reports.correlation_matrix(spark, sf001).columns and sampled.keys() == whole.keys()
+    # The correlations come from a tenth of the trips, so they are close to those of all trips.
+    found, whole = (spark_rows(df) for df in (written["correlation"], reports.correlation_matrix(spark, sf001)))
+    names = lambda rows: {tuple(v for v in r if isinstance(v, str)): [v for v in r if isinstance(v, float)] for r in rows[1]}
+    assert found[0] == whole[0] and names(found).keys() == names(whole).keys()
+    assert all(abs(a - b) < 0.1 for k, row in names(found).items() for a, b in zip(row, names(whole)[k]))
