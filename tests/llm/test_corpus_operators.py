@@ -1,12 +1,13 @@
 """Round trips, brute force and odd rows, on texts and pages made up for the tests."""
 
 import hashlib
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import Observation
 
 import corpus_pipeline
-from tripkit.llm import chat_tree, decontamination, licenses, mixing, quality, toxicity, url_trust, web_archive
+from tripkit.llm import chat_tree, decontamination, exact_copies, licenses, mixing, quality, toxicity, url_trust, web_archive
 
 BENCH = "item_id long, text string"
 DOCS = "doc_id long, text string, source string, lang string, n_chars long"
@@ -28,6 +29,18 @@ def test_benchmark_passages_are_marked_and_cut(spark):
     cut = decontamination.cut_passages(docs, bench).orderBy("doc_id").collect()
     assert [r.text for r in cut] == ["Before. , after", "a  b", None, passage[:30]]
     assert decontamination.drop_contaminated(docs, bench).count() == 2
+    own = docs.selectExpr("*", "7 AS bench_words", "'mine' AS copy_key")
+    for changed in (decontamination.drop_contaminated(own, bench), decontamination.cut_passages(own, bench), exact_copies.drop_exact_copies(own)):
+        assert changed.columns == own.columns and {(r.bench_words, r.copy_key) for r in changed.collect()} == {(7, "mine")}
+
+
+def test_an_item_that_repeats_itself(spark):
+    words = "again and again " * 40
+    index = decontamination.build_index([("a", words), ("b", words + "more"), ("c", None)], 13)
+    assert len(index.windows[13][0]) == 3 + 4  # each window once for each item
+    docs = documents(spark, [(1, "so " + words, "a"), (2, "", "a")])
+    marked = decontamination.mark_passages(docs, spark.createDataFrame([(1, words), (2, words)], BENCH)).orderBy("doc_id").collect()
+    assert [([tuple(s) for s in r.bench_spans], r.bench_items) for r in marked] == [([(1, 121)], ["1", "2"]), ([], [])]
 
 
 def test_neighbours_that_begin_with_a_passage_keep_their_own_spans(spark):
@@ -85,7 +98,8 @@ def test_block_permutation_is_one_to_one_and_has_an_inverse(spark):
 def test_archive_gives_back_its_records(spark, scratch):
     page = "<p>é</p>" * 200
     rows = [(1, "http://a/\r\nx", page), (2, None, page), (3, "http://b", "small"), (4, "http://b", "small"), (5, "u", None)]
-    web_archive.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), scratch + "/warc")
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    web_archive.write_archive(pages, scratch + "/warc", archived_at=datetime(2026, 1, 5, 6, 7, 8, tzinfo=UTC))
     assert spark.read.parquet(scratch + "/warc/payloads").count() == 3
     found = {web_archive_id(r.head): r for r in web_archive.read_archive(spark, scratch + "/warc").collect()}
     assert {i: r.kind for i, r in found.items()} == {1: "revisit", 2: "response", 3: "response", 4: "response", 5: "response"}
@@ -94,6 +108,7 @@ def test_archive_gives_back_its_records(spark, scratch):
         payload = (html or "").encode()
         head, _, body = bytes(found[i].record).partition(b"\r\n\r\n")
         length = int(head.rpartition(b"Content-Length: ")[2])
+        assert b"\r\nWARC-Date: 2026-01-05T06:07:08Z\r\n" in head
         assert len(body) == length + 4 and bytes(found[i].payload) == payload
         assert hashlib.sha1(payload).hexdigest().encode() in head
 

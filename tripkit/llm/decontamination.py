@@ -5,9 +5,10 @@ documents hashes every window of words, looks the hashes up, and verifies
 each hit word by word.  What follows is a choice: drop documents of which
 enough is benchmark text, or cut the hit spans out.
 
-A broadcast holds at most ``BLOCK_BYTES`` of benchmark text.  A larger
-benchmark is split into blocks, each with its own pass over the rows within
-the same stage, so no part of it is left out and no worker holds it whole.
+A broadcast holds about ``BLOCK_BYTES`` of benchmark text, as sorted arrays.
+A larger benchmark is split into blocks, each with its own pass over the rows.
+The rows are written between the passes, so no part of the benchmark is left
+out and no worker holds more than one block of it.
 
 Defined cases: a null or wordless text has no words and no hits; an item
 without words hits nothing; an item shorter than a window is one window; an
@@ -28,6 +29,7 @@ from pyspark.sql import types as T
 
 from tripkit.llm.hashing import rolling_hashes
 from tripkit.llm.tables import read_corpus_table
+from tripkit.sources.workspace import saved
 
 WINDOW_WORDS = 13
 BLOCK_BYTES = 32_000_000
@@ -52,45 +54,72 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(_WORD_BYTES).split()
 
 
+class Windows(NamedTuple):
+    """All windows of one length, by hash; a window that an item repeats is there once."""
+
+    hashes: np.ndarray
+    #: where each begins in the words of all items
+    starts: np.ndarray
+    #: the number of the item that has it
+    owners: np.ndarray
+
+
 class NgramIndex(NamedTuple):
-    """The windows of some benchmark items; made of plain values, to be broadcast as a tuple."""
+    """The windows of some benchmark items."""
 
     vocabulary: dict[bytes, int]
-    #: length of a window -> its word ids as bytes -> items that have it
-    windows: dict[int, dict[bytes, set[str]]]
-    #: length of a window -> sorted hashes
-    hashes: dict[int, np.ndarray]
+    items: list[str]
+    #: the word ids of all items, one item after the other
+    words: np.ndarray
+    #: length of a window -> hashes, starts and owners
+    windows: dict[int, tuple]
 
 
 def build_index(items: list[tuple[str, str | None]], window: int) -> NgramIndex:
     vocabulary: dict[bytes, int] = {}
-    windows: dict[int, dict[bytes, set[str]]] = {}
-    for item, text in items:
-        ids = np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in words_of(text)], np.int32)
+    texts = [
+        np.fromiter((vocabulary.setdefault(w, len(vocabulary) + 1) for w in words_of(text)), np.int32)
+        for _, text in items
+    ]
+    words = np.concatenate([np.zeros(0, np.int32), *texts])
+    found: dict[int, list[Windows]] = defaultdict(list)
+    start = 0
+    for owner, ids in enumerate(texts):
         length = min(window, len(ids))
-        for at in range(len(ids) - length + 1 if length else 0):
-            of_length = windows.setdefault(length, {})
-            of_length.setdefault(ids[at : at + length].tobytes(), set()).add(item)
-    hashes = {
-        n: np.unique(rolling_hashes(np.frombuffer(b"".join(found), np.int32), n)[::n])
-        for n, found in windows.items()
-    }
-    return NgramIndex(vocabulary, windows, hashes)
+        if length:
+            hashes = rolling_hashes(ids, length)
+            starts = np.arange(start, start + len(hashes), dtype=np.int32)
+            found[length].append(Windows(hashes, starts, np.full(len(hashes), owner, np.int32)))
+        start += len(ids)
+    windows = {n: _sorted_windows(words, n, Windows(*map(np.concatenate, zip(*parts, strict=True)))) for n, parts in found.items()}
+    return NgramIndex(vocabulary, [item for item, _ in items], words, windows)
+
+
+def _sorted_windows(words: np.ndarray, length: int, found: Windows) -> tuple:
+    order = np.lexsort((found.owners, found.hashes))
+    hashes, starts, owners = (values[order] for values in found)
+    again = np.flatnonzero((hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1])) + 1
+    at = np.lib.stride_tricks.sliding_window_view(words, length)
+    again = [i for i in again.tolist() if np.array_equal(at[starts[i]], at[starts[i - 1]])]
+    return tuple(np.delete(values, again) for values in (hashes, starts, owners))
 
 
 def window_hits(index: NgramIndex, ids: np.ndarray) -> Iterator[tuple[int, int, set[str]]]:
     """(position, length, items) of each known window in ``ids``; 0 stands for unknown words."""
     gaps = np.concatenate([[0], np.cumsum(ids == 0)])
-    for length, known in index.hashes.items():
+    for length, known in index.windows.items():
         if len(ids) < length:
             continue
+        hashes, starts, owners = known
+        known_words = np.lib.stride_tricks.sliding_window_view(index.words, length)
         at = np.flatnonzero(gaps[length:] == gaps[:-length])
-        hashes = rolling_hashes(ids, length)[at]
-        found = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
-        for i in at[found].tolist():
-            items = index.windows[length].get(ids[i : i + length].tobytes())
-            if items:
-                yield i, length, items
+        wanted = rolling_hashes(ids, length)[at]
+        first, last = (np.searchsorted(hashes, wanted, side) for side in ("left", "right"))
+        found = last > first
+        for i, a, b in zip(at[found].tolist(), first[found].tolist(), last[found].tolist(), strict=True):
+            same = (known_words[starts[a:b]] == ids[i : i + length]).all(axis=1)
+            if same.any():
+                yield i, length, {index.items[k] for k in owners[a:b][same].tolist()}
 
 
 def mark_passages(
@@ -125,6 +154,8 @@ def mark_passages(
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         index = context.broadcast(tuple(build_index([tuple(r) for r in rows], window)))
         marked = marked.mapInArrow(_marking(index, text_col), marked.schema)
+        if block < blocks - 1:
+            marked = saved(marked, "benchmark-block")
     return marked
 
 
@@ -194,9 +225,16 @@ def is_contaminated() -> F.Column:
     return (hit_words() > 0) & (CONTAMINATED_ONE_IN * hit_words() >= F.col("bench_words"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+def _mark_apart(docs: DataFrame, benchmark: DataFrame, text_col: str, **options) -> tuple[DataFrame, list[str]]:
+    """``docs`` with its passages marked, and new names for its columns, which so can't clash with the marks."""
+    names = [f"column_{i}" for i in range(len(docs.columns))]
+    return mark_passages(docs.toDF(*names), benchmark, names[docs.columns.index(text_col)], **options), names
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
     """``docs`` without those of which at least a twentieth is benchmark text."""
-    return mark_passages(docs, benchmark, **options).where(~is_contaminated()).select(*docs.columns)
+    marked, names = _mark_apart(docs, benchmark, text_col, **options)
+    return marked.where(~is_contaminated()).select(*names).toDF(*docs.columns)
 
 
 def cut_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
@@ -209,9 +247,10 @@ def cut_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     def without(texts, spans):
         return texts.combine(spans, lambda text, cut: _cut(text, cut) if len(cut) else text)
 
-    marked = mark_passages(docs, benchmark, text_col, **options)
-    cut = F.when(F.size("bench_spans") > 0, without(F.col(text_col), F.col("bench_spans")))
-    return marked.withColumn(text_col, F.coalesce(cut, F.col(text_col))).select(*docs.columns)
+    marked, names = _mark_apart(docs, benchmark, text_col, **options)
+    text = names[docs.columns.index(text_col)]
+    cut = F.when(F.size("bench_spans") > 0, without(F.col(text), F.col("bench_spans")))
+    return marked.withColumn(text, F.coalesce(cut, F.col(text))).select(*names).toDF(*docs.columns)
 
 
 def _cut(text: str, spans) -> str:

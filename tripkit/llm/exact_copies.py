@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripkit.llm.naming import name_keys
-from tripkit.llm.tables import read_corpus_table
+from tripkit.llm.tables import free_name, read_corpus_table
 from tripkit.sources.workspace import saved
 
 BLOCK_BYTES = 512
@@ -101,14 +101,15 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """``docs`` with one row of each group of equal texts, the one with the smallest id."""
     check = F.xxhash64(F.encode(normalised_text(F.col(text_col)), "UTF-8"))
     # A struct compares null ids as equal, and one key serves the join and the last step.
-    keyed = docs.withColumn("_copy_key", F.struct(F.col(id_col).alias("id"), check.alias("check")))
+    key = free_name(docs, "copy_key")
+    keyed = docs.withColumn(key, F.struct(F.col(id_col).alias("id"), check.alias("check")))
     found = find_exact_copies(docs, id_col, text_col, with_check=True)
     dropped = found.where("not kept").select(
-        F.struct(F.col(id_col).alias("id"), F.col("check")).alias("_copy_key")
+        F.struct(F.col(id_col).alias("id"), F.col("check")).alias(key)
     )
     return (
-        keyed.join(dropped, "_copy_key", "left_anti")
-        .dropDuplicates(["_copy_key"])
+        keyed.join(dropped, key, "left_anti")
+        .dropDuplicates([key])
         .select(*docs.columns)
     )
 

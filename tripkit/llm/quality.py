@@ -3,8 +3,10 @@
 One classifier sees numbers measured in the text, the other only the source,
 language and length.  Both start from the labelled documents.  In each round
 either view labels the documents it is sure of, and the other view learns from
-these.  In the end both are calibrated on labelled documents kept aside, and a
-logistic regression weighs the calibrated views for the final score.
+these.  How sure a view can be of good and of bad documents is measured on
+labelled documents kept aside, so a view that tells nothing passes nothing on.
+In the end both are calibrated on the documents kept aside, and a logistic
+regression weighs the calibrated views for the final score.
 
 Defined cases: a null text counts as empty, null metadata as a value of its
 own; documents without a label are scored too; repeated rows get equal scores.
@@ -15,6 +17,7 @@ score ``UNKNOWN`` and is kept.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -26,8 +29,10 @@ from tripkit.llm.tables import read_corpus_table
 from tripkit.sources.workspace import saved
 
 ROUNDS = 2
-#: A view passes on the labels of documents that it gives at least this probability.
-SURE = 0.97
+#: A view is sure of scores at which it errs at most this much as often as one label for all documents would.
+SURE_ERRORS = 0.2
+#: How many documents kept aside must have such scores.
+SURE_CHECKED = 20
 TREES, DEPTH = 20, 6
 BUCKETS = 16
 REJECT_BELOW = 0.5
@@ -81,27 +86,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     if parts is None:
         return views.select(id_col, *[F.lit(UNKNOWN).alias(c) for c in ("text_score", "meta_score", "score")])
     learned, checks = map(labelled.where, parts)
-    pool = views.where(F.col("label").isNull())
-    given = {"text": learned, "meta": learned}
-    for turn in range(ROUNDS + 1):
-        models = {view: _fit(rows, view) for view, rows in given.items()}
-        if turn == ROUNDS:
-            break
-        scored = pool
-        for view, model in models.items():
-            scored = raw_score(model, scored, f"{view}_raw")
-        scored = saved(scored, "quality-pool")
-        for view, other in (("text", "meta"), ("meta", "text")):
-            sure = F.greatest(F.col(f"{other}_raw"), 1 - F.col(f"{other}_raw")) >= SURE
-            passed_on = scored.where(sure).withColumn("label", F.round(f"{other}_raw"))
-            given[view] = learned.unionByName(passed_on.select(*learned.columns))
-
-    def both(rows: DataFrame) -> DataFrame:
-        for view, model in models.items():
-            rows = raw_score(model, rows, f"{view}_raw")
-        return rows
-
-    checked = saved(both(checks), "quality-checks")
+    given = exchange_labels(learned, views.where(F.col("label").isNull()), checks)
+    models = {view: _fit(rows, view) for view, rows in given.items()}
+    checked = saved(_scored(models, checks), "quality-checks")
     calibrations = {view: fit_calibration(checked, f"{view}_raw", "label") for view in models}
 
     def calibrated(rows: DataFrame) -> DataFrame:
@@ -114,11 +101,56 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
     combined = LogisticRegression(featuresCol="odds", labelCol="label", regParam=0.001).fit(calibrated(checked).select("odds", "label"))
     combined = reread(combined, docs.sparkSession)
-    return raw_score(combined, calibrated(both(views)), "score").select(
+    return raw_score(combined, calibrated(_scored(models, views)), "score").select(
         id_col, F.col("text_raw_calibrated").alias("text_score"), F.col("meta_raw_calibrated").alias("meta_score"), "score"
     )
 
 
+def exchange_labels(learned: DataFrame, pool: DataFrame, checks: DataFrame) -> dict[str, DataFrame]:
+    """The rows that each view learns from: ``learned`` and those of ``pool`` that the other view is sure of.
+
+    All have the vectors ``text`` and ``meta`` and a ``label``, which is null in ``pool``.
+    """
+    given = {"text": learned, "meta": learned}
+    for _ in range(ROUNDS):
+        models = {view: _fit(rows, view) for view, rows in given.items()}
+        scored = saved(_scored(models, pool.unionByName(checks)), "quality-pool")
+        for view, other in (("text", "meta"), ("meta", "text")):
+            bad, good = sure_scores(scored.where("label is not null"), f"{other}_raw")
+            score = F.round(f"{other}_raw", 2)
+            label = F.when(score >= good, 1.0).when(score <= bad, 0.0)
+            passed_on = scored.where("label is null").withColumn("label", label).where("label is not null")
+            given[view] = learned.unionByName(passed_on.select(*learned.columns))
+    return given
+
+
+def sure_scores(checked: DataFrame, score_col: str) -> tuple[float, float]:
+    """The greatest score, in hundredths, that surely means bad, and the least that surely means good.
+
+    Where a view is never sure, its bound lies outside 0 to 1.
+    """
+    counts = checked.groupBy(F.round(score_col, 2).alias("score")).agg(F.count("*").alias("n"), F.sum("label").alias("good"))
+    bins = sorted((r.score, r.n, r.good) for r in counts.collect())  # 101 at most
+    total, good = sum(n for _, n, _ in bins), sum(g for _, _, g in bins)
+
+    def bound(ordered: list, wrong_of: Callable[[int, float], float], never: float) -> float:
+        found, seen, wrong = never, 0, 0.0
+        for score, n, good_ones in ordered:
+            seen, wrong = seen + n, wrong + wrong_of(n, good_ones)
+            if seen >= SURE_CHECKED and wrong * total <= SURE_ERRORS * wrong_of(total, good) * seen:
+                found = score
+        return found
+
+    low, high = bound(bins, lambda n, g: g, -1.0), bound(bins[::-1], lambda n, g: n - g, 2.0)
+    return (low, high) if low < high else (-1.0, 2.0)
+
+
+def _scored(models: dict, rows: DataFrame) -> DataFrame:
+    for view, model in models.items():
+        rows = raw_score(model, rows, f"{view}_raw")
+    return rows
+
+
 def _measured(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Text features beside the metadata vector, which travels through Python as an array."""
     plain = rows.withColumn("meta", vector_to_array("meta"))

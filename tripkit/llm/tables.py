@@ -10,3 +10,11 @@ from tripkit.sources.tables import table_path
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One corpus table (documents, pages, labels, conversations, benchmark) as it is stored."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -14,6 +14,8 @@ repeated rows give repeated records; an empty table gives an empty archive.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +27,11 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
-def record_head(kind: Column, record: Column, refers_to: Column, url: Column, sha1: Column, size: Column) -> Column:
+def record_head(
+    kind: Column, record: Column, refers_to: Column, url: Column, sha1: Column, size: Column, archived_at: datetime
+) -> Column:
     """The bytes of a WARC record up to its payload."""
+    date = archived_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     target = F.regexp_replace(F.regexp_replace(F.coalesce(url, F.lit("")), "\r", "%0D"), "\n", "%0A")
     target = F.regexp_replace(target, r"\s", "%20")
     block = F.lit(len(HTTP_HEAD)) + F.when(kind == "response", size).otherwise(0)
@@ -34,7 +39,7 @@ def record_head(kind: Column, record: Column, refers_to: Column, url: Column, sh
     text = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), kind,
         F.lit("\r\nWARC-Record-ID: <urn:page:"), record,
-        F.lit(">\r\nWARC-Target-URI: "), target, F.lit("\r\n"),
+        F.lit(f">\r\nWARC-Date: {date}\r\nWARC-Target-URI: "), target, F.lit("\r\n"),
         F.when(kind == "revisit", revisit).otherwise(""),
         F.lit("WARC-Payload-Digest: sha1:"), sha1,
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), block,
@@ -43,8 +48,18 @@ def record_head(kind: Column, record: Column, refers_to: Column, url: Column, sh
     return F.encode(text, "UTF-8")
 
 
-def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", body_col: str = "html") -> None:
-    """Write ``pages`` as an archive below ``path``."""
+def write_archive(
+    pages: DataFrame,
+    path: str,
+    id_col: str = "page_id",
+    url_col: str = "url",
+    body_col: str = "html",
+    archived_at: datetime | None = None,
+) -> None:
+    """Write ``pages`` as an archive below ``path``.
+
+    All records are dated ``archived_at``, or now: pages don't tell when they were fetched.
+    """
     body = F.encode(F.coalesce(F.col(body_col), F.lit("")), "UTF-8")
     found = pages.select(
         F.col(id_col).alias("id"), F.col(url_col).alias("url"), body.alias("payload")
@@ -62,7 +77,7 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     is_revisit = (F.col("size") >= REVISIT_BYTES) & (F.coalesce("id", F.lit(-1)) < F.col("latest"))
     kind = F.when(is_revisit, "revisit").otherwise("response")
     name = F.coalesce(F.col("id").cast("string"), F.lit(""))
-    head = record_head(kind, name, F.col("latest").cast("string"), F.col("url"), F.col("sha1"), F.col("size"))
+    head = record_head(kind, name, F.col("latest").cast("string"), F.col("url"), F.col("sha1"), F.col("size"), archived_at or datetime.now(UTC))
     found.drop("payload").join(latest, "digest").select("digest", head.alias("head")).write.option(
         "compression", "zstd"
     ).parquet(f"{path}/records")
