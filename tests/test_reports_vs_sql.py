@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same, spark_rows
-from tripkit.operators import cleaning, correlation, dedupe, demand, history, profiling, quantiles, release, rides, zones
+from tripkit.operators import cleaning, correlation, dedupe, demand, drift, history, profiling, quantiles, release, rides, zones
 from tripkit.plans import consolidate, ingest, modeling, reports, runs, upsert
 from tripkit.sources import trip_files
 
@@ -67,6 +67,7 @@ CASES = {
     "daily_restatement": (reports.daily_restatement, history.DAILY_RESTATEMENT_SQL),
     "congestion_spells": (reports.congestion_spells, rides.CONGESTION_SPELLS_SQL),
     "speed_known_at_pickup": (reports.speed_known_at_pickup, rides.SPEED_KNOWN_AT_PICKUP_SQL),
+    "feed_drift": (reports.feed_drift, drift.FEED_DRIFT_SQL),
     "reread_trips_csv": (ingest.reread_trips_csv, "SELECT * EXCLUDE (received_at) FROM trips"),
 }
 
@@ -85,7 +86,8 @@ def test_matches_expected_sql(spark, sf001, name):
      "validation_counts", "null_profile", "correlation_matrix", "trips_with_zones",
      "parse_trip_lines", "quarantine_trips", "unknown_zone_trips", "measure_summary",
      "resend_rate_by_day", "zone_fare_per_mile", "traffic_speed_report", "trips_in_progress",
-     "reread_trips_csv", "vehicles_needed", "open_trip_release", "consolidate_trip_sources", "daily_restatement", "congestion_spells", "speed_known_at_pickup"],
+     "reread_trips_csv", "vehicles_needed", "open_trip_release", "consolidate_trip_sources", "daily_restatement", "congestion_spells", "speed_known_at_pickup",
+     "feed_drift"],
 )
 def test_odd_tables(spark, odd, name):
     job, sql = CASES[name]
@@ -95,7 +97,7 @@ def test_odd_tables(spark, odd, name):
 @pytest.mark.parametrize(
     "name",
     ["hourly_demand", "weekly_demand", "hourly_change", "rolling_daily_trips", "late_arrival_profile",
-     "daily_trip_counts", "enrich_trips", "parse_trip_lines", "daily_restatement", "congestion_spells"],
+     "daily_trip_counts", "enrich_trips", "parse_trip_lines", "daily_restatement", "congestion_spells", "feed_drift"],
 )
 def test_independent_of_session_time_zone(spark, sf001, name):
     job, sql = CASES[name]

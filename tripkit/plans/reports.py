@@ -9,12 +9,15 @@ is computed until the caller acts on the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripkit.operators import (
     cleaning,
     correlation,
     dedupe,
     demand,
+    drift,
+    durations,
     forecast,
     history,
     hubs,
@@ -26,7 +29,7 @@ from tripkit.operators import (
 )
 from tripkit.operators.sampling import label_split, sample_rows
 from tripkit.sources.tables import read_table, read_trips, read_zones
-from tripkit.sources.workspace import new_work_dir
+from tripkit.sources.workspace import new_work_dir, saved
 
 
 def valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,3 +308,27 @@ def zone_hub_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per pickup zone and hour: the last week as a test, the next one as a forecast."""
     return forecast.forecast_demand(valid_trips(spark, data_dir))
+
+
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's arriving records depart from those of the week before."""
+    return drift.feed_drift(read_trips(spark, data_dir))
+
+
+def predict_trip_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Real and predicted minutes of the last week's rides, by a model that saw only earlier ones."""
+    predicted = run_durations(read_trips(spark, data_dir), read_table(spark, data_dir, "trip_ends"))
+    return predicted.where("duration_min is not null").select("trip_id", "pickup_datetime", "duration_min", "predicted_min")
+
+
+def run_durations(trips: DataFrame, ends: DataFrame) -> DataFrame:
+    """Predictions for all valid trips of the last week, written and read back; ``duration_min`` is null for those without a usable end."""
+    judged = rides.judged_rides(trips, ends).where("pickup_datetime is not null").select(
+        "trip_id", "pickup_datetime", "pickup_zone_id", "dropoff_zone_id", "passenger_count", "trip_distance",
+        F.when(F.col("set_aside").isNull(), F.col("hours") * 60).alias("duration_min"),
+    )
+    judged = saved(judged, "judged-rides")
+    start = durations.last_week(judged.where("duration_min is not null"))
+    if start is None:
+        return judged.withColumn("predicted_min", F.lit(0.0))
+    return saved(durations.predict_durations(judged, start), "trip-durations")
