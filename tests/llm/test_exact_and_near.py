@@ -2,11 +2,13 @@
 
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
 from tripkit.llm import exact_copies, near_copies
 from tripkit.llm.components import connected_components
+from tripkit.sources.workspace import checkpoint_root
 
 SCHEMA = "doc_id long, text string, name string, component long"
 
@@ -100,3 +102,23 @@ def test_components_of_random_graphs(spark):
 
 def test_components_of_no_edges(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).isEmpty()
+
+
+def test_unlike_texts_leave_little_on_disk(spark):
+    dice = random.Random(5)
+    docs = frame(spark, [(i, " ".join(str(dice.randrange(10**6)) for _ in range(3000))) for i in range(300)]).cache()
+    work = Path(checkpoint_root(spark).removeprefix("file://")) / "work"
+    before = set(work.glob("*"))
+    assert {r.component_id for r in near_copies.find_near_copies(docs).collect()} == set(range(300))
+    written = sum(p.stat().st_size for d in set(work.glob("*")) - before for p in d.rglob("*.parquet"))
+    assert written < 0.1 * sum(len(r.text) for r in docs.collect())
+
+
+def test_more_classes_do_not_change_what_is_found(spark, monkeypatch):
+    words = [str(i) for i in range(400)]
+    docs = frame(spark, [(i, " ".join([*words[:-i], "new"])) for i in range(1, 9)] + [(9, "quite another text of a few words"), (10, None)])
+    want = sorted(map(tuple, near_copies.find_near_copies(docs).collect()))
+    assert {row[2] for row in want} == {1, 9, 10}
+    monkeypatch.setattr(near_copies, "CLASS_TOKENS", 50)
+    monkeypatch.setattr(near_copies, "BROADCAST_IDS", 0)
+    assert sorted(map(tuple, near_copies.find_near_copies(docs).collect())) == want
