@@ -181,3 +181,18 @@ def test_forest_scores_equal_those_of_its_predictions(spark, sf001):
     rmse = (sum((a - b) ** 2 for a, b in rows) / len(rows)) ** 0.5
     assert found["forest"].test_rows == found["linear"].test_rows == len(rows)
     assert abs(found["forest"].rmse - rmse) < 0.01 * rmse
+
+
+def test_model_rows_are_spread_by_their_number(spark, monkeypatch):
+    from tripkit.operators import models
+
+    monkeypatch.setattr(models, "TASK_ROWS", 50, raising=False)
+    rows = spark.range(3000).selectExpr(
+        "id AS trip_id", "2.5D + id % 7 AS fare_amount", "1D + id % 5 AS trip_distance", "1 + id % 3 AS passenger_count",
+        "IF(id % 10 = 0, NULL, TIMESTAMP_NTZ '2024-01-05 08:00:00') AS pickup_datetime",
+    )
+    prep = models.prepare(rows)
+    sizes = prep.cached.rdd.glom().map(len).collect()
+    assert max(sizes) <= 100 and sum(sizes) == 3000
+    assert prep.skipped == 300 and prep.scaled.count() == 2700
+    prep.release()
