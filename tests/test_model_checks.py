@@ -196,3 +196,17 @@ def test_model_rows_are_spread_by_their_number(spark, monkeypatch):
     assert max(sizes) <= 100 and sum(sizes) == 3000
     assert prep.skipped == 300 and prep.scaled.count() == 2700
     prep.release()
+
+
+def test_model_rows_are_spread_where_most_partitions_are_empty(spark, monkeypatch):
+    from tripkit.operators import models
+
+    monkeypatch.setattr(models, "TASK_ROWS", 50)
+    uneven = spark.range(0, 300_000, 1, 100).where("id < 3000").selectExpr(
+        "id AS trip_id", "2.5D + id % 7 AS fare_amount", "1D + id % 5 AS trip_distance", "1 + id % 3 AS passenger_count",
+        "TIMESTAMP_NTZ '2024-01-05 08:00:00' AS pickup_datetime",
+    )
+    prep = models.prepare(uneven)
+    sizes = prep.cached.rdd.glom().map(len).collect()
+    assert max(sizes) <= 100 and sum(sizes) == 3000
+    prep.release()
