@@ -29,6 +29,19 @@ def test_exact_copies_are_grouped_by_normalised_text(spark):
     ]
 
 
+def test_long_texts_are_told_apart_in_few_levels(spark, monkeypatch):
+    named = []
+    name_keys = exact_copies.name_keys
+    monkeypatch.setattr(exact_copies, "name_keys", lambda rows, level=0: named.append(level) or name_keys(rows, level))
+    blocks = ["".join(random.Random(i).choices("abcdef", k=exact_copies.BLOCK_BYTES)) for i in range(250)]
+    text = "".join(blocks)
+    swapped = "".join([*blocks[:100], blocks[101], blocks[100], *blocks[102:]])
+    rows = [(1, text), (2, swapped), (3, text), (4, text[:-1]), (5, text[: 16 * exact_copies.BLOCK_BYTES]), (6, swapped)]
+    found = exact_copies.find_exact_copies(frame(spark, rows)).collect()
+    assert {r.doc_id: r.keep_id for r in found} == {1: 1, 2: 2, 3: 1, 4: 4, 5: 5, 6: 2}
+    assert len(named) == 3
+
+
 def test_one_row_of_repeated_rows_stays(spark):
     docs = frame(spark, [(1, "a"), (1, "a"), (2, "a"), (3, "b"), (None, "c")])
     kept = exact_copies.drop_exact_copies(docs)

@@ -1,8 +1,8 @@
 """Exact de-duplication of texts by deterministic block naming.
 
 Each normalised text is cut into blocks of fixed size.  Equal blocks get one
-integer name; then adjacent names are paired and the pairs named in turn,
-until one name is left for each text.  Two texts have the same final name if
+integer name; then each run of ``RUN`` adjacent names is named in turn, until
+one name is left for each text.  Two texts have the same final name if
 and only if they are equal: every step compares whole keys, so no hash
 collision can merge two texts.
 
@@ -23,6 +23,8 @@ from tripkit.llm.tables import free_name, read_corpus_table
 from tripkit.sources.workspace import saved
 
 BLOCK_BYTES = 512
+#: How many adjacent names get one name at the next level: few levels, each of which costs several jobs.
+RUN = 16
 
 
 def normalised_text(text: Column) -> Column:
@@ -46,16 +48,11 @@ def name_texts(texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         open_rows = named.where("width > 1")
         if open_rows.isEmpty():
             break
-        even = F.col("at") % 2 == 0
-        pairs = open_rows.groupBy(
-            "id", "check", F.expr("at div 2").cast("int").alias("at"), F.expr("(width + 1) div 2").cast("int").alias("width")
-        ).agg(
-            F.encode(
-                F.concat_ws(":", F.max(F.when(even, F.col("name"))), F.max(F.when(~even, F.col("name")))),
-                "UTF-8",
-            ).alias("key")
-        )
-        named = name_keys(pairs, level)
+        places = [F.max(F.when(F.col("at") % RUN == i, F.col("name"))) for i in range(RUN)]
+        runs = open_rows.groupBy(
+            "id", "check", F.expr(f"at div {RUN}").cast("int").alias("at"), F.ceil(F.col("width") / RUN).cast("int").alias("width")
+        ).agg(F.encode(F.concat_ws(":", *places), "UTF-8").alias("key"))
+        named = name_keys(runs, level)
     return reduce(DataFrame.unionByName, finished).distinct()
 
 

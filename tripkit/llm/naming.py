@@ -50,7 +50,8 @@ def name_keys(rows: DataFrame, level: int = 0) -> DataFrame:
     edges = numbered.where("edge is not null").select("edge", F.col("name").alias("local"))
     unified = edges.join(edges.groupBy("edge").agg(F.min("local").alias("shared")), "edge")
     # A partition lists the keys of its first and last hash: a few rows for each partition.
-    renamed = F.broadcast(unified.where("local <> shared").select("local", "shared").distinct())
+    # Most keep their name; with all of them here, the plan is the same whether or not a key was split.
+    renamed = F.broadcast(unified.select("local", "shared").distinct())
     named = numbered.where("edge is null").drop("edge")
     return named.join(renamed, named["name"] == renamed["local"], "left").select(
         *[named[f.name] for f in ids], F.coalesce("shared", "name").alias("name")
